@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Above the bound the frame is returned unchanged and Spark plans a shuffle
+    join, so a lookup table that outgrows its expected size degrades to a
+    slower plan instead of exhausting executor memory.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
