@@ -143,7 +143,14 @@ def stored_mission_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def current_mission_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most recent stored mission and how many Periods they appear in."""
     history = mission_history(spark, data_dir)
-    order = [F.desc("Period"), *R.winner_order("mission_metric", "mission_revenue", "shopping_mission")]
+    # Rows tied on metric, revenue and mission but differing elsewhere are ordered by the
+    # remaining figures (greatest first), so the pick is deterministic.
+    rest = ["mission_purchases", "total_revenue", "revenue_percentage", "total_purchases", "purchase_percentage"]
+    order = [
+        F.desc("Period"),
+        *R.winner_order("mission_metric", "mission_revenue", "shopping_mission"),
+        *[F.desc_nulls_last(null_if_nan(c)) for c in rest],
+    ]
     # A customer's history is one row per Period and rerun: the window stays small.
     periods = F.size(F.collect_set("Period").over(Window.partitionBy("customer")))
     ranked = R.rank_within(history.withColumn("periods", periods.cast("bigint")), ["customer"], order, "__pos")
@@ -258,7 +265,12 @@ FROM mission_history
 QUALIFY row_number() OVER (PARTITION BY customer ORDER BY Period DESC,
           CASE WHEN isnan(mission_metric) THEN NULL ELSE mission_metric END DESC NULLS LAST,
           CASE WHEN isnan(mission_revenue) THEN NULL ELSE mission_revenue END DESC NULLS LAST,
-          shopping_mission ASC NULLS LAST) = 1
+          shopping_mission ASC NULLS LAST,
+          CASE WHEN isnan(mission_purchases) THEN NULL ELSE mission_purchases END DESC NULLS LAST,
+          CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END DESC NULLS LAST,
+          CASE WHEN isnan(revenue_percentage) THEN NULL ELSE revenue_percentage END DESC NULLS LAST,
+          CASE WHEN isnan(total_purchases) THEN NULL ELSE total_purchases END DESC NULLS LAST,
+          CASE WHEN isnan(purchase_percentage) THEN NULL ELSE purchase_percentage END DESC NULLS LAST) = 1
 """
 
 _NEW_HISTORY_ROWS = """new AS (SELECT customer, shopping_mission, CAST(mission_revenue AS FLOAT) AS mission_revenue,
