@@ -4,8 +4,8 @@
 Here equal values are first collapsed with a partially aggregated count (a
 value held by a third of all rows becomes one row), the distinct values are
 range-partitioned, and each range's running counts are offset by the totals
-of the ranges before it.  Only one number per range reaches the driver's
-plan: the range totals, whose count is the number of partitions chosen here.
+of the ranges before it.  The only broadcast is the table of range totals,
+one row per range, whose count is the number of partitions chosen here.
 """
 
 from __future__ import annotations
