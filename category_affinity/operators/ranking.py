@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from category_affinity.sources.workspace import checkpointed
+
 _N = "__n"
 _PID = "__range"
 
@@ -28,7 +30,7 @@ def value_ranks(df: DataFrame, value_col: str, descending: bool = False, partiti
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias(_N))
-    ranged = counts.repartitionByRange(partitions, order).withColumn(_PID, F.spark_partition_id()).checkpoint()
+    ranged = checkpointed(counts.repartitionByRange(partitions, order).withColumn(_PID, F.spark_partition_id()))
     totals = ranged.groupBy(_PID).agg(F.sum(_N).alias("__range_rows"))
     offsets = totals.select(
         _PID,

@@ -20,7 +20,7 @@ from category_affinity.operators.joins import broadcast_if_small
 from category_affinity.plans.common import receipt_lines
 from category_affinity.plans.missions import compute_missions_by_period, period_scores
 from category_affinity.plans.sql_fragments import LINES_CTE, PERIOD_SCORES_CTE, PERIOD_SUMMARY_CTE, with_ctes
-from category_affinity.sources.workspace import work_dir
+from category_affinity.sources.workspace import checkpointed, work_dir
 
 KEYS = ["customer_id", "Period"]
 DEFAULT_K = 6
@@ -59,14 +59,14 @@ def fit_kmeans(features: DataFrame, k: int = DEFAULT_K, seed: int = SEED) -> KMe
 
 def mission_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Cluster label of every customer and period from standardised category features."""
-    scaled = customer_features_scaled(spark, data_dir).checkpoint()
+    scaled = checkpointed(customer_features_scaled(spark, data_dir))
     model = fit_kmeans(scaled, k)
     return model.transform(_vectors(scaled)).select(*KEYS, F.col("cluster").cast("int").alias("cluster"))
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, k_values: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)) -> DataFrame:
     """Fit k-means for several k and compare within-cluster cost and silhouette; mark the best k."""
-    scaled = _vectors(customer_features_scaled(spark, data_dir)).checkpoint()
+    scaled = checkpointed(_vectors(customer_features_scaled(spark, data_dir)))
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
     results = []
     for k in k_values:
@@ -98,7 +98,7 @@ def assign_clusters(model: KMeansModel, features: DataFrame) -> DataFrame:
 
 def cluster_assignment(spark: SparkSession, data_dir: str, train_until: int = 2024) -> DataFrame:
     """Fit a model on periods up to ``train_until``, store it, reload it and score every row."""
-    scaled = customer_features_scaled(spark, data_dir).checkpoint()
+    scaled = checkpointed(customer_features_scaled(spark, data_dir))
     model = fit_kmeans(scaled.where(F.col("Period") <= train_until))
     path = work_dir(spark, "cluster_model")
     model.save(path)
@@ -109,7 +109,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
     """Size, average (unscaled) category features and dominant mission of each cluster."""
     lines = receipt_lines(spark, data_dir)
     raw = features_frame(lines)
-    scaled = standardise(raw, feature_columns()).checkpoint()
+    scaled = checkpointed(standardise(raw, feature_columns()))
     model = fit_kmeans(scaled, k)
     labels = model.transform(_vectors(scaled)).select(*KEYS, F.col("cluster").cast("int").alias("cluster"))
     labelled = raw.join(labels, KEYS)

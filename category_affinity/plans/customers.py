@@ -13,6 +13,7 @@ from category_affinity.operators.ranking import quantile_scores
 from category_affinity.plans.categories import growth
 from category_affinity.plans.common import REPORT_YEAR, receipt_lines
 from category_affinity.plans.sql_fragments import LINES_CTE, with_ctes
+from category_affinity.sources.workspace import checkpointed
 
 CUSTOMER, PERIOD = "customer_id", "Period"
 
@@ -128,7 +129,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> D
         F.count_distinct("receipt_number").alias("frequency"),
         F.coalesce(F.sum("gross_sales"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
     )
-    per = per.checkpoint()
+    per = checkpointed(per)
     scored = quantile_scores(per, "recency_days", "r_score", descending=True)
     scored = quantile_scores(scored, "frequency", "f_score")
     scored = quantile_scores(scored, "monetary", "m_score")

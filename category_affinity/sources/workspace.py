@@ -31,3 +31,10 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "category_affinity", job, uuid.uuid4().hex)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder, cutting lineage so a lost executor
+    does not force recomputation from the source (and keeps a range assignment stable)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
