@@ -87,9 +87,14 @@ def select_shopping_mission(
     metric_col: str = "metric",
     revenue_col: str = "category_revenue",
     purchases_col: str = "category_purchases",
+    tie_breaks: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per ``keys`` group: the winning category, columns renamed for output.
 
+    ``tie_breaks`` order rows that are equal in metric, revenue and category
+    (for example restated copies from different files), so the pick is
+    deterministic.
+
     Renames customer -> ``customer``, category -> ``shopping_mission``,
     revenue -> ``mission_revenue``, purchases -> ``mission_purchases`` and
     metric -> ``mission_metric``; every other column passes through.
@@ -98,7 +103,8 @@ def select_shopping_mission(
     missing = {*keys, category_col, metric_col, revenue_col, purchases_col} - set(scored.columns)
     if missing:
         raise ValueError(f"missing columns for mission selection: {sorted(missing)}")
-    winners = top_per_group(scored, keys, winner_order(metric_col, revenue_col, category_col))
+    order = [*winner_order(metric_col, revenue_col, category_col), *tie_breaks]
+    winners = top_per_group(scored, keys, order)
     return winners.withColumnsRenamed(
         {
             keys[0]: "customer",
