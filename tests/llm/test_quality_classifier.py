@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from category_affinity.llm.quality import Training, score_batch, score_quality, train
+from category_affinity.llm.quality_classifier import Training, score_batch, score_quality, train
 from tests.llm.corpus import documents, words
 
 
