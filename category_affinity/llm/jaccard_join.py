@@ -6,13 +6,14 @@ dropped out.  Relations between sets then save most of the comparisons:
 
 * Index lists are cut into blocks of like set sizes, and whole blocks are
   skipped where sizes, or positions in the lists, rule a link out.
-* Each block has a leader.  Every set's overlap with the leaders of its blocks
-  is computed first.  Sets linked to one leader are in one group without being
+* Each block has a leader; which set leads depends on the shingle, so a set meets
+  a few different ones.  Every set's overlap with its leaders is computed first.  Sets linked to one leader are in one group without being
   compared with each other, and as the Jaccard distance obeys the triangle
   inequality, two sets whose distances to a common leader differ too much
   cannot be linked.  Only what is left is compared, set by set.
 
-Equal sets count as one set.  Sets travel as arrays of 64-bit shingle hashes.
+Equal sets count as one set.  Sets travel as arrays of 64-bit numbers made of a
+shingle's frequency and hash.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ SHINGLE_WORDS = 5
 # at least 3/7 of both sizes together, and sizes differ by a third at most.
 LEAST, MOST = 3, 4
 BUCKETS_A_PARTITION = 4
+LEADERS = 4
+
+# A shared shingle is one number: its frequency, up to a limit, above bits of its hash.
+FREQUENCY_BITS = 16
 
 
 @dataclass
@@ -94,7 +99,7 @@ def set_summaries(docs: DataFrame) -> DataFrame:
 def repeated_shingles(docs: DataFrame) -> DataFrame:
     """Shingles that more than one set has: ``doc_id, shared``, several rows a document.
 
-    ``shared`` is an array of (frequency, shingle).  Shingles are dealt into
+    ``shared`` is an array of numbers that sort by frequency.  Shingles are dealt into
     buckets by hash and travel as packed arrays.  Of equal sets in one batch
     only that of the smallest doc_id is sent, so copies hardly add to a bucket.
     """
@@ -126,7 +131,7 @@ def repeated_shingles(docs: DataFrame) -> DataFrame:
                     ["bucket", "doc_ids", "counts", "shingles"],
                 )
 
-    result = pa.schema({"doc_id": pa.int64(), "shared": pa.list_(pa.struct({"frequency": pa.int64(), "shingle": pa.int64()}))})
+    result = pa.schema({"doc_id": pa.int64(), "shared": pa.list_(pa.int64())})
 
     def match(table: pa.Table) -> pa.Table:
         def column(name: str, dtype: type) -> np.ndarray:
@@ -142,12 +147,13 @@ def repeated_shingles(docs: DataFrame) -> DataFrame:
         by_owner = np.argsort(owner[kept], kind="stable")
         kept, frequency = kept[by_owner], frequency[by_owner]
         starts = np.flatnonzero(np.diff(owner[kept], prepend=~owner[kept[:1]]))
-        pairs = pa.StructArray.from_arrays([pa.array(frequency), pa.array(shingles[kept])], fields=list(result.field(1).type.value_type))
+        hashed = shingles[kept].view(np.uint64) >> np.uint64(FREQUENCY_BITS + 1)
+        common = np.minimum(frequency, (1 << FREQUENCY_BITS) - 1) << (63 - FREQUENCY_BITS) | hashed.astype(np.int64)
         offsets = pa.array(np.append(starts, len(kept)).astype(np.int32))
-        return pa.Table.from_arrays([pa.array(owner[kept][starts]), pa.ListArray.from_arrays(offsets, pairs)], schema=result)
+        return pa.Table.from_arrays([pa.array(owner[kept][starts]), pa.ListArray.from_arrays(offsets, pa.array(common))], schema=result)
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket int, doc_ids binary, counts binary, shingles binary")
-    return dealt.groupBy("bucket").applyInArrow(match, "doc_id long, shared array<struct<frequency: long, shingle: long>>")
+    return dealt.groupBy("bucket").applyInArrow(match, "doc_id long, shared array<long>")
 
 
 def _linked(shared: Column, n: Column, m: Column) -> Column:
@@ -165,6 +171,36 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def open_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that sizes, positions and leaders do not rule out.
+
+    ``placed`` is the index with each set's leader, its distance and its group.
+    """
+    # Of two sets in different groups, one at least is outside the list's largest group.
+    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("groups")
+    )
+    open_lists = placed.join(largest.where("groups > 1"), "shingle")
+    minor = open_lists.where("component != largest").select(
+        "shingle", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"), F.struct("*").alias("x")
+    )
+    others = open_lists.select("shingle", "block", F.struct("*").alias("y"))
+    x, y = F.col("x"), F.col("y")
+    rest = F.least(x["n"] - x["position"], y["n"] - y["position"])
+    possible = (
+        (x["component"] != y["component"])
+        & ((x["doc_id"] < y["doc_id"]) | (y["component"] == y["largest"]))
+        & _linked(F.least(x["n"], y["n"]), x["n"], y["n"])
+        & _linked(rest, x["n"], y["n"])
+        & ((x["leader"] != y["leader"]) | (F.abs(x["distance"] - y["distance"]) <= 1 - LEAST / MOST + 1e-9))
+    )
+    left = minor.join(others, ["shingle", "block"]).where(possible)
+    return left.select(
+        F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b")
+    )
+
+
 def linked_groups(sets: DataFrame) -> DataFrame:
     """``node, component`` of all linked sets of ``sets`` (doc_id, n, shingles).
 
@@ -181,7 +217,8 @@ def linked_groups(sets: DataFrame) -> DataFrame:
         ),
         "jaccard_index",
     )
-    leaders = index.groupBy("shingle", "block").agg(F.min(F.struct("n", "doc_id"))["doc_id"].alias("leader"))
+    drawn = F.struct(F.xxhash64("doc_id", F.pmod("shingle", F.lit(LEADERS))), "doc_id")
+    leaders = index.groupBy("shingle", "block").agg(F.min(drawn)["doc_id"].alias("leader"))
     led = index.join(leaders, ["shingle", "block"])
     to_leader = led.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     known = written(_overlaps(to_leader, sets), "jaccard_leaders")
@@ -198,29 +235,7 @@ def linked_groups(sets: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     placed = written(placed, "jaccard_placed")
-    # Of two sets in different groups, one at least is outside the list's largest group.
-    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("shingle").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("groups")
-    )
-    open_lists = placed.join(largest.where("groups > 1"), "shingle")
-    minor = open_lists.where("component != largest").select(
-        "shingle", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"), F.struct("*").alias("x")
-    )
-    others = open_lists.select("shingle", "block", F.struct("*").alias("y"))
-    x, y = F.col("x"), F.col("y")
-    rest = F.least(x["n"] - x["position"], y["n"] - y["position"])
-    possible = (
-        (x["component"] != y["component"])
-        & ((x["doc_id"] < y["doc_id"]) | (y["component"] == y["largest"]))
-        & _linked(F.least(x["n"], y["n"]), x["n"], y["n"])
-        & _linked(rest, x["n"], y["n"])
-        & ((x["leader"] != y["leader"]) | (F.abs(x["distance"] - y["distance"]) <= 1 - LEAST / MOST + 1e-9))
-    )
-    left = minor.join(others, ["shingle", "block"]).where(possible)
-    pairs = left.select(
-        F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b")
-    ).distinct()
+    pairs = open_pairs(placed).distinct()
     more = _overlaps(pairs, sets).where(is_link).select("a", "b")
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -238,7 +253,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = (
         firsts.join(shared, F.col("first") == F.col("doc_id"))
         .where(F.size("shared") * MOST >= F.col("n") * LEAST)
-        .select("doc_id", "n", F.col("shared.shingle").alias("shingles"))
+        .select("doc_id", "n", F.col("shared").alias("shingles"))
     )
     groups = linked_groups(written(sets, "shared_sets"))
     named = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
