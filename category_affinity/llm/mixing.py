@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from category_affinity.llm.storage import read_corpus_table, with_start, written
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]+"
 
 
 @dataclass(frozen=True)
@@ -154,6 +153,30 @@ def mix_documents(docs: DataFrame, plan: MixPlan = PLAN) -> tuple[DataFrame, Dat
     return sized, targets, taken.select("doc_id", "size", "first", "words", "turn", "shard", "block")
 
 
+def mixed_documents(docs: DataFrame, plan: MixPlan = PLAN) -> DataFrame:
+    """The mix as documents, with the columns of ``docs`` (doc_id, text, source, n_chars and others).
+
+    A document comes once for each turn in which the mix uses any of its blocks.
+    If it uses all of them the text is unchanged; otherwise it is the words in
+    the blocks used, joined by spaces.
+    """
+    _, _, parts = mix_documents(docs, plan)
+    used = parts.groupBy(F.col("doc_id").alias("_id"), "turn").agg(
+        F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_spans"),
+        (F.sum("words") == F.first("size")).alias("_whole"),
+    )
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    cut = F.flatten(
+        F.transform("_spans", lambda s: F.slice(words, (s["first"] + 1).cast("int"), s["words"].cast("int")))
+    )
+    return (
+        docs.join(used, F.col("doc_id") == F.col("_id"))
+        .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(cut, " ")))
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .select(*docs.columns)
+    )
+
+
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words the mix takes, repeats counted."""
     sized, targets, parts = mix_documents(read_corpus_table(spark, data_dir, "documents"))

@@ -141,6 +141,16 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
 
 
+def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with the columns ``shard`` and ``slot``; rows may repeat a doc_id."""
+    places = assign_shards(docs, shards).withColumnsRenamed({"doc_id": "_id", "size": "_size", "text_crc32": "_crc32"})
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES)
+    keyed = docs.withColumns({"_bytes": size.cast("long"), "_check": F.crc32(F.coalesce("text", F.lit("")))})
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("_bytes") == F.col("_size")) & (F.col("_check") == F.col("_crc32"))
+    distinct = keyed.dropDuplicates(["doc_id", "_bytes", "_check"])
+    return distinct.join(places, same).select(*(F.col(c) for c in docs.columns), "shard", "slot")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in ``SHARDS`` shards of near-equal bytes."""
     placed = assign_shards(read_corpus_table(spark, data_dir, "documents"))
