@@ -31,10 +31,13 @@ from category_affinity.llm.text_bytes import Texts, chunks, mix, prefix_hashes,
 LEAST = 100
 GRAM = 32
 BUCKETS_A_PARTITION = 4
-# Bytes by which suffixes are ordered; longer common prefixes count as this long.
-DEPTH = 128
+# Bytes by which suffixes are ordered, more than an anchor's surroundings have, and those ranked at once.
+DEPTH, RANKED = 192, 64
 
-ANCHOR = np.dtype([("anchor", "<i8"), ("around", "<i8"), ("at", "<i4"), ("left", "u1"), ("right", "u1")])
+ANCHOR = np.dtype([("anchor", "<i8"), ("around", "<i8"), ("at", "<i4"), ("left", "u1"), ("right", "u1"), ("before", "<u2"), ("after", "<u2")])
+
+# Every passage that holds an anchor holds all of this many bytes before its gram or after it.
+SIDE = (LEAST - GRAM) // 2
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -71,6 +74,8 @@ def find_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     out["anchor"], out["at"], out["left"], out["right"] = grams[at].view(np.int64), at - texts.starts[text], left, right
     shape = (left * 256 + right).astype(np.uint64)
     out["around"] = mix(span_hashes(prefix, at - left, at + right) + shape).view(np.int64)
+    for side, long, start, end in (("before", left >= SIDE, at - SIDE, at + GRAM), ("after", right >= GRAM + SIDE, at, at + GRAM + SIDE)):
+        out[side][long] = 1 + (span_hashes(prefix, start[long], end[long]) >> np.uint64(49))
     np.add.at(counts, text, 1)
     return out, counts
 
@@ -110,8 +115,12 @@ def _deal_anchors(docs: DataFrame) -> DataFrame:
         new_anchor = np.concatenate([[True], found["anchor"][1:] != found["anchor"][:-1]])
         first = new_anchor | np.concatenate([[True], found["around"][1:] != found["around"][:-1]])
         group = np.cumsum(new_anchor) - 1
-        kinds = np.bincount(group, first)[group]
-        kept = ~first | (kinds > 1)
+        shared = np.zeros(len(found), bool)  # may have a passage in common with other surroundings
+        for side in ("before", "after"):
+            asks = np.flatnonzero(first & (found[side] > 0))
+            _, kind, times = np.unique(group[asks] << 16 | found[side][asks], return_inverse=True, return_counts=True)
+            shared[asks[times[kind] > 1]] = True
+        kept = ~first | shared
         columns = [doc_ids, *(found[c].astype(np.int64) for c in ("at", "left", "right"))]
         return pa.table(
             [*(pa.array(c[kept]) for c in columns), pa.array(found["anchor"][kept], mask=~first[kept])],
@@ -122,26 +131,32 @@ def _deal_anchors(docs: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(match, "doc_id long, at long, left long, right long, anchor long")
 
 
-def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``data`` ordered by the next ``DEPTH`` values, and neighbours' common prefixes.
 
     Ranks by 1, 2, 4, ... values are made from one another; comparing them from
-    the longest down then adds up each common prefix.
+    the longest down then adds up each common prefix.  Places that share fewer
+    than ``least`` values with any other may be left out.
     """
-    ranks, width = [np.unique(data, return_inverse=True)[1].astype(np.int64) + 1], 1
-    while width < DEPTH:
+    ranks, width = [data + 1], 1
+    while width < RANKED:
         after = np.concatenate([ranks[-1][width:], np.zeros(min(width, len(data)), np.int64)])
-        ranks.append(np.unique(ranks[-1] * (len(data) + 2) + after, return_inverse=True)[1] + 1)
+        keys = ranks[-1] * (int(ranks[-1].max(initial=0)) + 1) + after
+        ranks.append(np.unique(keys, return_inverse=True)[1] + 1)
         width *= 2
-    order = np.argsort(ranks[-1], kind="stable")
+    longest = np.concatenate([ranks[-1], np.zeros(DEPTH, np.int64)])
+    places = np.arange(len(data))
+    if least >= RANKED:
+        places = np.flatnonzero(np.bincount(ranks[-1])[ranks[-1]] > 1)
+    order = places[np.lexsort([longest[places + d] for d in range(DEPTH - RANKED, -1, -RANKED)])]
     a, b = order[:-1].copy(), order[1:].copy()
     common = np.zeros(len(a), np.int64)
-    for i in range(len(ranks) - 1, -1, -1):
-        inside = (a < len(data)) & (b < len(data)) & (common + (1 << i) <= DEPTH)
-        same = np.zeros(len(a), bool)
-        same[inside] = ranks[i][a[inside]] == ranks[i][b[inside]]
-        step = same.astype(np.int64) << i
-        a, b, common = a + step, b + step, common + step
+    top = len(ranks) - 1
+    for i in [top] * (DEPTH // RANKED) + list(range(top - 1, -1, -1)):
+        inside = np.flatnonzero((a < len(data)) & (b < len(data)) & (common + (1 << i) <= DEPTH))
+        same = inside[ranks[i][a[inside]] == ranks[i][b[inside]]]
+        for x in (a, b, common):
+            x[same] += 1 << i
     return order, common
 
 
@@ -151,7 +166,7 @@ def repeat_groups(data: np.ndarray, least: int = LEAST) -> Iterator[tuple[int, n
     ``data`` must not run from one text into another: separate texts by values
     that occur once.
     """
-    order, common = suffix_array(data)
+    order, common = suffix_array(data, least)
     before = np.concatenate([[-1], data[:-1]])[order]
     # changes[j] - changes[i] counts the changes of the preceding value from suffix i to j.
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
@@ -186,7 +201,7 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
     data = np.zeros(int(sizes.sum()) + len(sizes), np.int64)
     for i, (start, piece) in enumerate(zip(starts.tolist(), pieces, strict=True)):
         data[start : start + len(piece)] = piece
-        data[start + len(piece)] = 256 + i
+        data[start + len(piece)] = 256 + i  # once only
     owner = np.repeat(np.arange(len(sizes)), sizes + 1)
     place = np.arange(len(data)) - starts[owner] + begins[owner]
     by_order = np.lexsort((place, doc_ids[owner]))

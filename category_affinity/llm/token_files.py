@@ -154,6 +154,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -173,7 +175,7 @@ class WordEncoder:
             if new:
                 if len(self.known) > REMEMBERED_WORDS:
                     self.known, new = {}, list(set(words))
-                found = self.tokenizer.encode_batch(new, add_special_tokens=False)
+                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 self.known.update(zip(new, (self.pack(x.ids) for x in found), strict=True))
             yield b"".join(map(self.known.__getitem__, words)) + end
 
