@@ -171,7 +171,7 @@ class WordEncoder:
         end = self.pack([END_ID])
         for text in texts:
             words = re.split(r"[ \t\n\r\f\v]+", text or "")
-            new = list(set(words) - self.known.keys())
+            new = [word for word in set(words) if word not in self.known]
             if new:
                 if len(self.known) > REMEMBERED_WORDS:
                     self.known, new = {}, list(set(words))
