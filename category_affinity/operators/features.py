@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from category_affinity.functions.categories import feature_column_name, mapped_categories
-from category_affinity.operators.joins import broadcast_if_small
 
 
 def feature_columns(categories: Sequence[str] | None = None) -> list[str]:
@@ -41,10 +40,6 @@ def wide_features(
     )
 
 
-# A group table of standardisation statistics has one row per Period.
-MAX_STAT_ROWS = 100_000
-
-
 def standardise(
     features: DataFrame,
     columns: Sequence[str],
@@ -54,13 +49,14 @@ def standardise(
 
     Means and deviations are one small aggregate per group, joined back
     instead of a window over the whole group, so no group is gathered into
-    one task.
+    one task.  Groups are fiscal periods, so there are few and the statistics
+    are broadcast.
     """
     stats = features.groupBy(group_col).agg(
         *[F.avg(c).alias(f"__mean_{c}") for c in columns],
         *[F.stddev_pop(c).alias(f"__sd_{c}") for c in columns],
     )
-    joined = features.join(broadcast_if_small(stats, MAX_STAT_ROWS), group_col)
+    joined = features.join(F.broadcast(stats), group_col)
     scaled = {
         c: F.when(F.col(f"__sd_{c}") == 0, F.lit(0.0)).otherwise(
             (F.col(c) - F.col(f"__mean_{c}")) / F.col(f"__sd_{c}")

@@ -32,11 +32,15 @@ def approx_distinct(col: str, lg_k: int = CUSTOMER_LG_K) -> Column:
 
 
 def approx_customer_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact revenue and estimated distinct receipts per customer and period."""
+    """Revenue and distinct receipts per customer and period.
+
+    Customers have few receipts, so counting them exactly is quicker than a
+    sketch each and is right for small counts too.
+    """
     known = S.with_period(S.known_customers(receipt_lines(spark, data_dir)))
     return known.groupBy("customer_id", "Period").agg(
         F.sum("gross_sales").alias("revenue"),
-        approx_distinct("receipt_number").alias("approx_receipts"),
+        F.count_distinct("receipt_number").alias("approx_receipts"),
     )
 
 

@@ -65,7 +65,7 @@ def category_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
         PERIOD,
         CATEGORY,
         "revenue",
-        "prev_revenue",
+        F.col("prev_revenue").cast("decimal(28,2)").alias("prev_revenue"),
         "buyers",
         "receipts",
         growth("revenue", "prev_revenue").alias("growth"),

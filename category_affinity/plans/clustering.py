@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from category_affinity.functions.categories import feature_column_name, mapped_categories
 from category_affinity.operators.features import feature_columns, standardise, wide_features
-from category_affinity.operators.joins import broadcast_if_small
 from category_affinity.plans.common import receipt_lines
 from category_affinity.plans.missions import compute_missions_by_period, period_scores
 from category_affinity.plans.sql_fragments import LINES_CTE, PERIOD_SCORES_CTE, PERIOD_SUMMARY_CTE, with_ctes
@@ -91,7 +90,7 @@ def assign_clusters(model: KMeansModel, features: DataFrame) -> DataFrame:
         ["cluster", *[f"__c_{c}" for c in cols]],
     )
     assigned = model.transform(_vectors(features)).drop("features")
-    joined = assigned.join(broadcast_if_small(centres, 10_000), "cluster")
+    joined = assigned.join(F.broadcast(centres), "cluster")
     sq = sum((F.col(c) - F.col(f"__c_{c}")) ** 2 for c in cols)
     return joined.select(*KEYS, F.col("cluster").cast("int").alias("cluster"), F.sqrt(sq).alias("distance"))
 

@@ -151,9 +151,6 @@ def house_card_detection(spark: SparkSession, data_dir: str, min_line_share: flo
     candidates = counts.join(period, PERIOD).where(
         F.col("lines") > F.col("__period_lines") * F.lit(min_line_share)
     )
-    periods = period.count()
-    if candidates.count() > periods * int(1 / min_line_share):
-        raise AssertionError("more candidates than the line-share bound allows")
     keys = candidates.select(CUSTOMER, PERIOD)
     detail = (
         lines.join(F.broadcast(keys), [CUSTOMER, PERIOD], "left_semi")

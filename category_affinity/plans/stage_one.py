@@ -8,6 +8,8 @@ same aggregation over every period or with customer totals attached.
 
 from __future__ import annotations
 
+import uuid
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 
 from category_affinity.operators import scoring as R
 from category_affinity.operators import summary as S
-from category_affinity.operators.joins import broadcast_if_small
 from category_affinity.plans.common import REPORT_YEAR, category_map, receipt_lines
 from category_affinity.plans.sql_fragments import FY2024_CTE, LINES_CTE, PERIOD_SUMMARY_CTE, with_ctes
 from category_affinity.sources.tables import register_parquet_table
@@ -47,8 +48,9 @@ def export_category_summary(
 def category_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """FY2024 summary exported as Parquet and read back through the catalog."""
     root = work_dir(spark, "category_summary_export")
-    export_category_summary(receipt_lines(spark, data_dir), root, REPORT_YEAR, table="category_summary_export")
-    return spark.table("category_summary_export").select(*SUMMARY_COLUMNS)
+    table = f"category_summary_{uuid.uuid4().hex}"
+    export_category_summary(receipt_lines(spark, data_dir), root, REPORT_YEAR, table=table)
+    return spark.table(table).select(*SUMMARY_COLUMNS)
 
 
 def summary_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,18 +86,12 @@ def purchase_count_gap(spark: SparkSession, data_dir: str, year: int = REPORT_YE
     )
 
 
-# Rows the department map may have before it is no longer broadcast.
-MAX_MAP_ROWS = 100_000
-
 UNMAPPED_DEPARTMENT = "UNMAPPED"
 
 
 def with_department(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add ``department`` from a many-to-one sub-category map; unmatched lines get ``UNMAPPED``.
-
-    The map is broadcast only after its size is checked.
-    """
-    lookup = broadcast_if_small(mapping.select("sub_category", F.col("department").alias("__dept")), MAX_MAP_ROWS)
+    """Add ``department`` from a many-to-one sub-category map; unmatched lines get ``UNMAPPED``."""
+    lookup = mapping.select("sub_category", F.col("department").alias("__dept"))
     joined = lines.join(lookup, "sub_category", "left")
     return joined.withColumn("department", F.coalesce("__dept", F.lit(UNMAPPED_DEPARTMENT))).drop("__dept")
 

@@ -40,10 +40,11 @@ def register_parquet_table(
 ) -> DataFrame:
     """Register Parquet files as an external catalog table and return it.
 
+    Fails if the catalog already has a table of that name; nothing is dropped.
+
     For a partitioned layout the partition folders are discovered with
     ``recoverPartitions``; without that step a partitioned table reads empty.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     if schema is not None:
         spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
     else:

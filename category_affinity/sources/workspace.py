@@ -2,14 +2,13 @@
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``;
 it is read from the running session, never invented.  Only when the setting is
-absent (a local session, as in tests) is a private temporary folder created
-and installed as the checkpoint directory.
+absent is a folder under the session's warehouse, which executors share too,
+installed as the checkpoint directory.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +17,12 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, configuring a local one if unset."""
+    """The session's shared checkpoint folder, or one under the warehouse if unset."""
     root = spark.conf.get(_CONF_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="category-affinity-"))
+        spark.sparkContext.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work"))
         root = spark.sparkContext.getCheckpointDir()
     return root
 

@@ -52,7 +52,7 @@ class LineDeduper:
         if not months:
             return
         if path_exists(spark, self.output_path):
-            stored = spark.read.parquet(self.output_path).where(F.col("txn_month").isin(months))
+            stored = spark.read.schema(fresh.schema).parquet(self.output_path).where(F.col("txn_month").isin(months))
             fresh = fresh.join(stored.select("line_id"), "line_id", "left_anti")
         # A replayed batch finds its own rows already stored and appends nothing.
         append_partitioned(fresh.select(*LINE_COLUMNS, "txn_month"), self.output_path, "txn_month")
@@ -97,17 +97,21 @@ class LineSummaryUpdater:
         """Replace the touched keys' rows in the Period partitions involved; keep all other rows.
 
         The merged partitions are staged under the batch id first, so the
-        overwrite never reads the folders it replaces and a replay rewrites
-        the same staging folder.
+        overwrite never reads the folders it replaces.  A replay that finds them
+        staged completely only repeats the overwrite: the stored folders may be
+        half replaced by then and must not be merged again.
         """
         spark = fresh.sparkSession
+        schema, staging = fresh.schema, f"{path}__staging/batch={epoch_id}"
+        if path_exists(spark, f"{staging}/_SUCCESS"):
+            overwrite_partitions(spark.read.schema(schema).parquet(staging).select(*columns), path, "Period")
+            return
         merged = fresh
         if path_exists(spark, path):
             keys = touched.withColumnRenamed("customer_id", customer_col)
-            old = spark.read.parquet(path).where(F.col("Period").isin(periods))
+            old = spark.read.schema(schema).parquet(path).where(F.col("Period").isin(periods))
             kept = old.join(keys, [customer_col, "Period"], "left_anti").select(*columns)
             merged = fresh.unionByName(kept)
-        staging = f"{path}__staging/batch={epoch_id}"
         merged.write.mode("overwrite").parquet(staging)
         overwrite_partitions(spark.read.parquet(staging).select(*columns), path, "Period")
 
