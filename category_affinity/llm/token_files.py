@@ -13,6 +13,7 @@ its own and then renamed, so a task that runs again leaves one whole file.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -36,7 +37,7 @@ MAGIC = b"TOKIDS01"
 DIRECTORY_BITS = 4096
 
 # Distinct words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 MANIFEST = "part int, path string, first_doc long, documents long, tokens long"
 
@@ -180,6 +181,12 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, words)) + end
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, which keeps the words it knows from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into files in ``folder``, in ascending order of doc_id.
 
@@ -191,7 +198,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str) -> Data
     model = spark.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordEncoder(model.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(model.value), TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.tokens"
         rows = ((i, ids) for b in batches for i, ids in zip(b.doc_id, encoder.encode(b.text), strict=True))
         first, documents, tokens = write_token_file(path, rows, encoder.id_bytes)
