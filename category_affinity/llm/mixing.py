@@ -147,7 +147,8 @@ def mix_documents(docs: DataFrame, plan: MixPlan = PLAN) -> tuple[DataFrame, Dat
     targets = written(
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), plan), "mix_targets"
     )
-    drawn = draw_blocks(targets, plan).withColumnsRenamed({"source": "_source", "block": "_block"})
+    # Both sides grow with the corpus, so neither may be broadcast.
+    drawn = draw_blocks(targets, plan).withColumnsRenamed({"source": "_source", "block": "_block"}).hint("merge")
     parts = pack_blocks(sized, plan)
     taken = parts.join(drawn, parts.source.eqNullSafe(drawn._source) & (parts.block == drawn._block))
     return sized, targets, taken.select("doc_id", "size", "first", "words", "turn", "shard", "block")
@@ -180,7 +181,7 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = PLAN) -> DataFrame:
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words the mix takes, repeats counted."""
     sized, targets, parts = mix_documents(read_corpus_table(spark, data_dir, "documents"))
-    taken = parts.groupBy(F.col("doc_id").alias("_id")).agg(F.sum("words").alias("taken"))
+    taken = parts.groupBy(F.col("doc_id").alias("_id")).agg(F.sum("words").alias("taken")).hint("merge")
     targets = targets.withColumnRenamed("source", "_source")
     return (
         sized.join(targets, sized.source.eqNullSafe(targets._source))
