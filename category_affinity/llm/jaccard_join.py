@@ -213,11 +213,13 @@ def linked_groups(sets: DataFrame) -> DataFrame:
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(MOST / LEAST)) + 1e-9).cast("int")
     index = written(
         sets.select("doc_id", "n", block.alias("block"), own.alias("own"), F.posexplode(rarest).alias("i", "shingle")).select(
-            "shingle", "block", "doc_id", "n", (F.col("own") + F.col("i")).alias("position")
+            "shingle", "block", "doc_id", "n", "own", (F.col("own") + F.col("i")).alias("position")
         ),
         "jaccard_index",
     )
-    drawn = F.struct(F.xxhash64("doc_id", F.pmod("shingle", F.lit(LEADERS))), "doc_id")
+    # The text that others were copied from has few shingles of its own, and links to most of its copies.
+    turn = F.pmod("shingle", F.lit(LEADERS))
+    drawn = F.struct(F.when(turn > 0, F.col("own") / F.col("n")), F.xxhash64("doc_id", turn), "doc_id")
     leaders = index.groupBy("shingle", "block").agg(F.min(drawn)["doc_id"].alias("leader"))
     led = index.join(leaders, ["shingle", "block"])
     to_leader = led.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
