@@ -96,48 +96,55 @@ def set_summaries(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n long, same long")
 
 
+def _packed(bucket: np.ndarray, owner: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row a bucket: its owners, how many values each has there, and those values."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, owner, values = bucket[order], owner[order], values[order]
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    owners, counts, packed = [], [], []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        starts = np.flatnonzero(np.diff(owner[a:b], prepend=~owner[a : a + 1]))
+        owners.append(owner[a:b][starts].tobytes())
+        counts.append(np.diff(starts, append=b - a).astype(np.int32).tobytes())
+        packed.append(values[a:b].tobytes())
+    columns = [pa.array(bucket[edges[:-1]], pa.int32()), *(pa.array(c, pa.binary()) for c in (owners, counts, packed))]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "doc_ids", "counts", "shingles"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and value of everything in packed rows."""
+
+    def column(name: str, dtype: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
+
+    return np.repeat(column("doc_ids", np.int64), column("counts", np.int32)), column("shingles", np.int64)
+
+
 def repeated_shingles(docs: DataFrame) -> DataFrame:
-    """Shingles that more than one set has: ``doc_id, shared``, several rows a document.
+    """Shingles that more than one set has: ``doc_id, shared``, one row a document.
 
-    ``shared`` is an array of numbers that sort by frequency.  Shingles are dealt into
-    buckets by hash and travel as packed arrays.  Of equal sets in one batch
+    ``shared`` is an ascending array of numbers that sort by frequency.  Shingles
+    are dealt into buckets by hash to be counted, then back into buckets of
+    documents.  Both times they travel as packed arrays, so the number of rows
+    depends on the buckets and not on the shingles.  Of equal sets in one batch
     only that of the smallest doc_id is sent, so copies hardly add to a bucket.
     """
-    buckets = BUCKETS_A_PARTITION * shuffle_partitions(docs.sparkSession)
+    buckets = np.uint64(BUCKETS_A_PARTITION * shuffle_partitions(docs.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            doc_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             sets = shingle_sets(batch.column(1))
             by_id = np.argsort(doc_ids, kind="stable")
             _, first = np.unique(_fingerprints(sets)[by_id], return_index=True)
             chosen = np.zeros(len(doc_ids), bool)
             chosen[by_id[first]] = True
             sent = np.repeat(chosen, sets.sizes)
-            owner = np.repeat(np.arange(len(doc_ids)), sets.sizes)[sent]
             shingles = sets.shingles[sent]
-            bucket = ((shingles >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            owner, shingles, bucket = owner[order], shingles[order], bucket[order]
-            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-            rows = []
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-                starts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
-                counts = np.diff(starts, append=b - a).astype(np.int32)
-                rows.append((int(bucket[a]), doc_ids[owner[a:b][starts]].astype(np.int64).tobytes(), counts.tobytes(), shingles[a:b].tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
-                    ["bucket", "doc_ids", "counts", "shingles"],
-                )
-
-    result = pa.schema({"doc_id": pa.int64(), "shared": pa.list_(pa.int64())})
+            yield _packed(((shingles >> np.uint64(20)) % buckets).astype(np.int32), np.repeat(doc_ids, sets.sizes)[sent], shingles)
 
     def match(table: pa.Table) -> pa.Table:
-        def column(name: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
-
-        shingles, owner = column("shingles", np.int64), np.repeat(column("doc_ids", np.int64), column("counts", np.int32))
+        owner, shingles = _unpacked(table)
         order = np.argsort(shingles)
         starts = np.flatnonzero(np.diff(shingles[order], prepend=~shingles[order[:1]]))
         runs = np.diff(starts, append=len(order))
@@ -146,14 +153,22 @@ def repeated_shingles(docs: DataFrame) -> DataFrame:
         frequency = frequency[frequency > 1]
         by_owner = np.argsort(owner[kept], kind="stable")
         kept, frequency = kept[by_owner], frequency[by_owner]
-        starts = np.flatnonzero(np.diff(owner[kept], prepend=~owner[kept[:1]]))
         hashed = shingles[kept].view(np.uint64) >> np.uint64(FREQUENCY_BITS + 1)
         common = np.minimum(frequency, (1 << FREQUENCY_BITS) - 1) << (63 - FREQUENCY_BITS) | hashed.astype(np.int64)
-        offsets = pa.array(np.append(starts, len(kept)).astype(np.int32))
-        return pa.Table.from_arrays([pa.array(owner[kept][starts]), pa.ListArray.from_arrays(offsets, pa.array(common))], schema=result)
+        home = (mix(owner[kept].view(np.uint64)) % buckets).astype(np.int32)
+        return pa.Table.from_batches([_packed(home, owner[kept], common)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        owner, shared = _unpacked(table)
+        order = np.lexsort((shared, owner))
+        owner, shared = owner[order], shared[order]
+        starts = np.flatnonzero(np.diff(owner, prepend=~owner[:1]))
+        offsets = pa.array(np.append(starts, len(owner)).astype(np.int32))
+        return pa.table({"doc_id": owner[starts], "shared": pa.ListArray.from_arrays(offsets, pa.array(shared))})
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket int, doc_ids binary, counts binary, shingles binary")
-    return dealt.groupBy("bucket").applyInArrow(match, "doc_id long, shared array<long>")
+    packed = "bucket int, doc_ids binary, counts binary, shingles binary"
+    counted = docs.select("doc_id", "text").mapInArrow(deal, packed).groupBy("bucket").applyInArrow(match, packed)
+    return counted.groupBy("bucket").applyInArrow(gather, "doc_id long, shared array<long>")
 
 
 def _linked(shared: Column, n: Column, m: Column) -> Column:
@@ -251,9 +266,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     summaries = written(set_summaries(docs), "set_summaries")
     firsts = written(summaries.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")), "distinct_sets")
-    shared = repeated_shingles(docs).groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared"))
     sets = (
-        firsts.join(shared, F.col("first") == F.col("doc_id"))
+        firsts.join(repeated_shingles(docs), F.col("first") == F.col("doc_id"))
         .where(F.size("shared") * MOST >= F.col("n") * LEAST)
         .select("doc_id", "n", F.col("shared").alias("shingles"))
     )
