@@ -3,7 +3,7 @@
 A document is the average of learned vectors of its words, its word pairs and
 the character n-grams inside words, all hashed into one table, and a softmax layer on that
 average gives the class.  Stochastic gradient descent in numpy trains vectors
-and layer on the driver, from a bounded sample of labelled documents.  Scoring
+and layer in one task, from a bounded sample of labelled documents.  Scoring
 runs in Arrow tasks over every whole text and ships only the model, whose size
 is fixed.
 """
@@ -125,6 +125,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, how: Training = Training
     return docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled"))
 
 
+def trained_model(sample: DataFrame, how: Training) -> tuple[np.ndarray, float]:
+    """``train`` on a bounded sample, in one task that Spark runs again if its executor is lost; zeros if it is empty."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("quality", "ascending"), ("text", "ascending")])
+        pulls, bias = train(table["text"].to_pylist(), table["quality"].to_pylist(), how)
+        return pa.table({"pulls": [pulls.astype(np.float32).tobytes()], "bias": [bias]})
+
+    rows = sample.select("doc_id", "quality", "text").groupBy().applyInArrow(fit, "pulls binary, bias double").collect()
+    if not rows:
+        return np.zeros(1 << BUCKET_BITS, np.float32), 0.0
+    return np.frombuffer(rows[0].pulls, np.float32), rows[0].bias
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> DataFrame:
     """``docs`` with a column ``quality_score`` from 0 to 1, higher where label 1 is likelier.
 
@@ -132,10 +146,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()
     the bias gives.  Labels other than 0 and 1 are ignored, and without any
     labels every text scores 0.5.  ``docs`` needs ``doc_id`` and ``text``.
     """
-    rows = sorted(labelled_sample(docs, labels, how).select("doc_id", "quality", "text").collect(), key=lambda r: r[:2])
-    pulls, bias = train([r.text for r in rows], [r.quality for r in rows], how)
-    if not rows:
-        pulls = np.zeros_like(pulls)
+    pulls, bias = trained_model(labelled_sample(docs, labels, how), how)
     model = docs.sparkSession.sparkContext.broadcast((pulls, bias))
     schema = docs.select("*", F.lit(0.0).alias("quality_score")).schema
 
