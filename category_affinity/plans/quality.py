@@ -124,7 +124,7 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_by(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Lines the loader had received before ``cutoff``."""
-    return lines.where(F.col("ingested_at") < F.lit(cutoff))
+    return lines.where(F.col("ingested_at") < F.lit(str(cutoff)).cast("timestamp"))
 
 
 def summary_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -142,7 +142,7 @@ def summary_restatement_delta(
     so no second pass and no join are needed.
     """
     lines = S.with_category(S.with_period(S.known_customers(receipt_lines(spark, data_dir))))
-    before = F.col("ingested_at") < F.lit(cutoff)
+    before = F.col("ingested_at") < F.lit(str(cutoff)).cast("timestamp")
     per = lines.groupBy("customer_id", "Period", "grouped_category").agg(
         F.sum(F.when(before, F.col("gross_sales"))).alias("revenue_before"),
         F.sum("gross_sales").alias("revenue_after"),
