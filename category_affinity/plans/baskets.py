@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from category_affinity.functions.fiscal import fiscal_year_bounds
 from category_affinity.operators import summary as S
-from category_affinity.plans.common import receipt_lines
+from category_affinity.plans.common import REPORT_YEAR, receipt_lines
 from category_affinity.plans.sql_fragments import LINES_CTE, with_ctes
+from category_affinity.sources.workspace import checkpointed
 
 # Baskets with this many distinct lines or more share the top size bucket.
 MAX_BASKET_SIZE = 20
@@ -60,6 +63,32 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rules_between_categories(lines: DataFrame, min_support: float = 0.005, min_confidence: float = 0.2) -> DataFrame:
+    """Rules "receipts with these categories also hold that one", for sets of any size.
+
+    Frequent sets come from parallel FP-growth.  Its support is asked for a
+    hair lower and compared again here, so that rounding never loses a rule
+    that meets the limit exactly.
+    """
+    sold = S.with_category(lines.where("receipt_number IS NOT NULL AND sub_category IS NOT NULL"))
+    baskets = checkpointed(sold.groupBy("receipt_number").agg(F.collect_set("grouped_category").alias("items")))
+    model = FPGrowth(minSupport=min_support * (1 - 1e-9), minConfidence=min_confidence).fit(baskets)
+    return model.associationRules.where(F.col("support") >= min_support).select(
+        F.array_join(F.array_sort("antecedent"), " + ").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.size("antecedent").alias("items"),
+        F.round(F.col("support") * baskets.count()).cast("long").alias("receipts"),
+        "support",
+        "confidence",
+        "lift",
+    )
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category combinations of one fiscal year's receipts, anonymous ones included, that point to one more."""
+    return rules_between_categories(S.date_range(receipt_lines(spark, data_dir), *fiscal_year_bounds(REPORT_YEAR)))
+
+
 # Reference results in plain SQL (DuckDB dialect), used by the tests.
 
 BASKET_SUMMARY_SQL = with_ctes(LINES_CTE) + """

@@ -139,16 +139,23 @@ def summary_restatement_delta(
 
     Both versions come from one aggregation over one scan: the "before"
     figures are conditional aggregates over the lines loaded by the cutoff,
-    so no second pass and no join are needed.
+    so no second pass and no join are needed.  Lines are first added up per
+    receipt, which turns both distinct counts into plain ones.
     """
     lines = S.with_category(S.with_period(S.known_customers(receipt_lines(spark, data_dir))))
     before = F.col("ingested_at") < F.lit(str(cutoff)).cast("timestamp")
-    per = lines.groupBy("customer_id", "Period", "grouped_category").agg(
-        F.sum(F.when(before, F.col("gross_sales"))).alias("revenue_before"),
-        F.sum("gross_sales").alias("revenue_after"),
-        F.count_distinct(F.when(before, F.col("receipt_number"))).alias("purchases_before"),
-        F.count_distinct("receipt_number").alias("purchases_after"),
-        F.max(before).alias("__seen_before"),
+    keys = ["customer_id", "Period", "grouped_category"]
+    receipts = lines.groupBy(*keys, "receipt_number").agg(
+        F.sum(F.when(before, F.col("gross_sales"))).alias("__before"),
+        F.sum("gross_sales").alias("__after"),
+        F.max(before).alias("__seen"),
+    )
+    per = receipts.groupBy(*keys).agg(
+        F.sum("__before").cast("decimal(28,2)").alias("revenue_before"),
+        F.sum("__after").cast("decimal(28,2)").alias("revenue_after"),
+        F.count(F.when(F.col("__seen"), F.col("receipt_number"))).alias("purchases_before"),
+        F.count("receipt_number").alias("purchases_after"),
+        F.max("__seen").alias("__seen_before"),
     )
     changed = (
         ~F.col("__seen_before")
