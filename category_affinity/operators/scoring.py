@@ -71,15 +71,6 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return rank_within(df, keys, order).where(F.col(_RANK) <= n).drop(_RANK)
 
 
-MISSION_RENAMES = {
-    "customer_id": "customer",
-    "grouped_category": "shopping_mission",
-    "category_revenue": "mission_revenue",
-    "category_purchases": "mission_purchases",
-    "metric": "mission_metric",
-}
-
-
 def select_shopping_mission(
     scored: DataFrame,
     keys: Sequence[str] = ("customer_id",),

@@ -179,7 +179,7 @@ def mission_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mission_profile(spark: SparkSession, data_dir: str, period: int = 2024) -> DataFrame:
     """Spend, visits and breadth of the customers of each mission in one fiscal period."""
-    lines = S.with_period(S.known_customers(receipt_lines(spark, data_dir))).where(F.col("Period") == period)
+    lines = S.fiscal_year_scope(receipt_lines(spark, data_dir), period)
     scored = period_scores(lines)
     winners = R.select_shopping_mission(
         scored, keys=PERIOD_KEYS, revenue_col="revenue_in_category", purchases_col="purchases_in_category"
@@ -272,7 +272,7 @@ def stratified_customer_sample(
     Each customer is drawn independently by a hash of seed and customer id,
     so every mission stratum is sampled at the same rate and reruns agree.
     """
-    missions = _missions(spark, data_dir).where(F.col("Period") == period)
+    missions = compute_missions_by_period(S.fiscal_year_scope(receipt_lines(spark, data_dir), period))
     return missions.where(in_sample("customer", seed, fraction)).select(
         "customer", "shopping_mission", "mission_metric"
     )

@@ -26,13 +26,10 @@ LINE_COLUMNS = [f.name for f in RECEIPT_LINES.fields]
 SUMMARY_COLUMNS = ["customer_id", "Period", "grouped_category", "revenue_in_category", "purchases_in_category"]
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Till lines as a file stream with the declared schema, oldest files first."""
-    return (
-        spark.readStream.schema(RECEIPT_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Till lines as a file stream with the declared schema, oldest first; all waiting files make one batch unless limited."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(RECEIPT_LINES).options(**limit).parquet(landing_dir)
 
 
 def _month(col: str = "transaction_date"):
@@ -58,7 +55,7 @@ class LineDeduper:
         append_partitioned(fresh.select(*LINE_COLUMNS, "txn_month"), self.output_path, "txn_month")
 
 
-def dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Store every arriving line once; return the stored lines."""
     run_available(line_stream(spark, landing_dir, files_per_batch), LineDeduper(f"{root}/lines"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/lines").select(*LINE_COLUMNS)
@@ -117,7 +114,7 @@ class LineSummaryUpdater:
 
 
 def stream_summary(
-    spark: SparkSession, landing_dir: str, root: str, with_missions: bool, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, root: str, with_missions: bool, files_per_batch: int | None = None
 ) -> None:
     """Run the summary (and mission) maintenance over every file available in ``landing_dir``."""
     handler = LineSummaryUpdater(root, with_missions)

@@ -17,13 +17,10 @@ from category_affinity.sources.writers import overwrite_partitions
 from category_affinity.streaming.batches import read_stored, run_available, store_batch, touched_values
 
 
-def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The crawled summary as a file stream, oldest files first."""
-    return (
-        spark.readStream.schema(SUMMARY_EXTRACT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The crawled summary as a file stream, oldest files first; all waiting files make one batch unless limited."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SUMMARY_EXTRACT).options(**limit).parquet(landing_dir)
 
 
 class MissionRefresher:
@@ -44,7 +41,7 @@ class MissionRefresher:
         overwrite_partitions(missions_from_extract(rows), self.output_path, "Period")
 
 
-def refresh_missions(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def refresh_missions(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the refresh over all files available in ``landing_dir``; return the current missions.
 
     ``root`` holds the checkpoint, the received rows and the output; running

@@ -40,7 +40,7 @@ def _norm(v, float_digits: int):
             return (2, "nan")
         return (3, float(f"{v:.{float_digits}g}"))
     if isinstance(v, decimal.Decimal):
-        return (3, float(v)) if v == v.to_integral_value() and False else (4, v.normalize())
+        return (4, v.normalize())
     if isinstance(v, int):
         return (4, decimal.Decimal(v))
     if isinstance(v, dt.datetime):

@@ -5,7 +5,7 @@ import re
 
 from category_affinity.operators import summary as S
 from category_affinity.plans.common import receipt_lines
-from category_affinity.plans.missions import compute_missions_by_period
+from category_affinity.plans.missions import compute_missions_by_period, mission_profile, stratified_customer_sample
 from tests.compare import data_root
 
 
@@ -30,3 +30,10 @@ def test_fiscal_year_filter_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(transaction_date,2023-04-01)" in plan
     assert "LessThanOrEqual(transaction_date,2024-03-31)" in plan
     assert "ReadSchema: struct<receipt_number:string,customer_id:string,transaction_date:date," in plan
+
+
+def test_reports_of_one_year_read_that_year_only(spark):
+    for job in (mission_profile, stratified_customer_sample):
+        plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
+        scans = re.findall(r"PushedFilters: .*", plan)
+        assert scans and all("LessThanOrEqual(transaction_date,2024-03-31)" in scan for scan in scans)
