@@ -6,11 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from category_affinity.functions.fiscal import fiscal_year_bounds
 from category_affinity.sources.tables import read_table
 
 # Fiscal year the single-year reports describe (1 April 2023 to 31 March 2024).
 REPORT_YEAR = 2024
 
+# First and last day of the fiscal years whose sales are complete.
+FIRST_DAY, LAST_DAY = fiscal_year_bounds(2022)[0], fiscal_year_bounds(2025)[1]
+
 
 def receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales lines with their declared schema."""
