@@ -18,11 +18,12 @@ from category_affinity.llm.storage import read_corpus_table, with_start, written
 ROW_BYTES = 16
 SHARDS = 40
 
-# A coordinate is a metadata value of 20 bits and then 43 bits that tell apart
-# rows of equal metadata: copies of a text stay side by side, yet a source or a
-# text that makes up a large part of all rows can still be cut anywhere.
-VALUE_BITS, TEXT_BITS, ROW_BITS = 20, 21, 22
-TIE_BITS = TEXT_BITS + ROW_BITS
+# A coordinate is a metadata value of 20 bits, the leading bits of the other two
+# values, and then bits that tell apart rows of equal metadata.  So a cut through a
+# source still parts its languages and sizes, copies of a text with like metadata
+# lie side by side, and what makes up a large part of all rows can be cut anywhere.
+VALUE_BITS, OTHER_BITS, TEXT_BITS, ROW_BITS = 20, 8, 11, 16
+TIE_BITS = 2 * OTHER_BITS + TEXT_BITS + ROW_BITS
 RADIX_BITS = 10
 
 # Size axis: logarithmic, so that a few very long documents do not stretch it.
@@ -31,13 +32,18 @@ LARGEST_LOG2 = 24
 
 def _coordinates() -> list[Column]:
     """One coordinate a dimension: source, language and size."""
-    tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - TEXT_BITS), ROW_BITS).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ROW_BITS)
-    )
     top = (1 << VALUE_BITS) - 1
     named = [F.shiftright(F.crc32(F.coalesce(c, F.lit(""))), 32 - VALUE_BITS) for c in ("source", "lang")]
     by_size = F.least(F.floor(F.log2(F.col("size").cast("double")) * (top / LARGEST_LOG2)), F.lit(top))
-    return [F.shiftleft(value.cast("long"), TIE_BITS).bitwiseOR(tie) for value in (*named, by_size)]
+    values = [value.cast("long") for value in (*named, by_size)]
+    row = [(F.shiftrightunsigned(F.xxhash64(c), 64 - bits), bits) for c, bits in (("text", TEXT_BITS), ("doc_id", ROW_BITS))]
+
+    def joined(value: Column, others: list[Column]) -> Column:
+        for part, bits in [(F.shiftright(o, VALUE_BITS - OTHER_BITS), OTHER_BITS) for o in others] + row:
+            value = F.shiftleft(value, bits).bitwiseOR(part)
+        return value
+
+    return [joined(value, values[:i] + values[i + 1 :]) for i, value in enumerate(values)]
 
 
 def _lookup(values: dict, key: Column) -> Column:
