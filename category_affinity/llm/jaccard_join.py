@@ -27,16 +27,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from category_affinity.llm.components import connected_components
-from category_affinity.llm.storage import read_corpus_table, shuffle_partitions, written
+from category_affinity.llm.storage import read_corpus_table, written
 from category_affinity.llm.text_bytes import chunks, mix, prefix_hashes, span_hashes, word_spans
 
 SHINGLE_WORDS = 5
 # Documents are linked from a Jaccard similarity of 3/4: the shared part is then
 # at least 3/7 of both sizes together, and sizes differ by a third at most.
 LEAST, MOST = 3, 4
-BUCKETS_A_PARTITION = 4
 LEADERS = 4
 
+# Shingles that a task holds at a time while they are counted.
+BUCKET_SHINGLES = 1 << 21
+
 # A shared shingle is one number: its frequency, up to a limit, above bits of its hash.
 FREQUENCY_BITS = 16
 
@@ -120,16 +122,17 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(column("doc_ids", np.int64), column("counts", np.int32)), column("shingles", np.int64)
 
 
-def repeated_shingles(docs: DataFrame) -> DataFrame:
+def repeated_shingles(docs: DataFrame, n_shingles: int) -> DataFrame:
     """Shingles that more than one set has: ``doc_id, shared``, one row a document.
 
     ``shared`` is an ascending array of numbers that sort by frequency.  Shingles
     are dealt into buckets by hash to be counted, then back into buckets of
-    documents.  Both times they travel as packed arrays, so the number of rows
-    depends on the buckets and not on the shingles.  Of equal sets in one batch
-    only that of the smallest doc_id is sent, so copies hardly add to a bucket.
+    documents.  Both times they travel as packed arrays, one at most for each pair
+    of buckets.  The number of buckets follows from ``n_shingles``, the size of all
+    sets together, so more partitions do not mean more rows.  Of equal sets in one
+    batch only that of the smallest doc_id is sent, so copies hardly add to a bucket.
     """
-    buckets = np.uint64(BUCKETS_A_PARTITION * shuffle_partitions(docs.sparkSession))
+    buckets = np.uint64(-(-n_shingles // BUCKET_SHINGLES) or 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,8 +269,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     summaries = written(set_summaries(docs), "set_summaries")
     firsts = written(summaries.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")), "distinct_sets")
+    n_shingles = summaries.agg(F.sum("n")).first()[0] or 0
     sets = (
-        firsts.join(repeated_shingles(docs), F.col("first") == F.col("doc_id"))
+        firsts.join(repeated_shingles(docs, n_shingles), F.col("first") == F.col("doc_id"))
         .where(F.size("shared") * MOST >= F.col("n") * LEAST)
         .select("doc_id", "n", F.col("shared").alias("shingles"))
     )
