@@ -66,11 +66,11 @@ def _bit_table(words: DataFrame) -> Column:
     return F.split(F.lit(",".join(str(longs.get(i, 0)) for i in range(BIT_TABLE_LONGS))), ",").cast("array<long>")
 
 
-def positional_index(docs: DataFrame, phrases: DataFrame, shortest_run: int) -> tuple[DataFrame, DataFrame]:
-    """Index the words of ``phrases`` in ``docs`` (doc_id, text).
+def word_runs(docs: DataFrame, phrases: DataFrame, shortest_run: int) -> DataFrame:
+    """``doc_id, n_words, runs`` of every document of ``docs`` (doc_id, text).
 
-    Returns ``doc_id, n_words`` for every document, and the postings
-    ``word, doc_id, position`` of words in runs of at least ``shortest_run``.
+    A run is a stretch of at least ``shortest_run`` words that all occur in
+    ``phrases``: where it starts, and its words.
     """
     table = _bit_table(phrases.select("word").distinct())
 
@@ -89,21 +89,31 @@ def positional_index(docs: DataFrame, phrases: DataFrame, shortest_run: int) ->
         )
         return F.struct(before.alias("start"), F.slice("words", before + 1, F.length(text)).alias("words"))
 
-    scanned = written(
+    return written(
         docs.select("doc_id", _words(F.col("text")).alias("words"))
         .withColumn("flags", F.array_join(F.transform("words", flag), ""))
         .withColumns({"runs": runs, "gaps": gaps})
         .select("doc_id", F.size("words").cast("long").alias("n_words"), F.transform("runs", run).alias("runs")),
         "word_runs",
     )
-    postings = (
-        scanned.select("doc_id", F.explode("runs").alias("run"))
-        .select("doc_id", "run.start", F.posexplode("run.words").alias("i", "word"))
-        .select(
-            F.translate("word", UPPER, LOWER).alias("word"), "doc_id", (F.col("start") + F.col("i")).alias("position")
-        )
-    )
-    return scanned.select("doc_id", "n_words"), written(postings, "postings")
+
+
+def _postings(runs: DataFrame) -> DataFrame:
+    """``word, doc_id, position`` of every word of ``runs`` (doc_id, start, words)."""
+    words = runs.select("doc_id", "start", F.posexplode("words").alias("i", "word"))
+    word = F.translate("word", UPPER, LOWER).alias("word")
+    return written(words.select(word, "doc_id", (F.col("start") + F.col("i")).alias("position")), "postings")
+
+
+def positional_index(docs: DataFrame, phrases: DataFrame, shortest_run: int) -> tuple[DataFrame, DataFrame]:
+    """Index the words of ``phrases`` in ``docs`` (doc_id, text).
+
+    Returns ``doc_id, n_words`` for every document, and the postings
+    ``word, doc_id, position`` of words in runs of at least ``shortest_run``.
+    """
+    scanned = word_runs(docs, phrases, shortest_run)
+    runs = scanned.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.start", "run.words")
+    return scanned.select("doc_id", "n_words"), _postings(runs)
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
@@ -147,35 +157,47 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     ``doc_id, n_words, n_hit, item_ids, contaminated`` for every document;
     ``n_hit`` counts the words inside any occurrence of a phrase.  Null and
     empty texts have no words, items without words have no phrases, repeated
-    items count once, and empty tables are allowed.
+    items and repeated rows of a document count once, and empty tables are
+    allowed.
+
+    Passages that many documents share are indexed and searched once: what is
+    found in a run of words holds wherever the same run stands.
     """
     phrases = written(benchmark_phrases(items, window), "benchmark_phrases")
     shortest = phrases.agg(F.min("length")).first()[0] or window
-    counted, postings = positional_index(docs, phrases, shortest)
+    scanned = word_runs(docs, phrases, shortest)
+    places = scanned.select("doc_id", F.explode("runs").alias("run")).select(
+        "doc_id", "run.start", "run.words", F.sha2(F.array_join("run.words", " "), 256).alias("passage")
+    )
+    passages = places.groupBy(F.col("passage").alias("doc_id")).agg(F.any_value("words").alias("words"))
+    postings = _postings(passages.select("doc_id", F.lit(0).alias("start"), "words"))
     found = written(find_phrases(postings, phrases), "phrase_matches")
+
     inside = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1))
-    hits = (
-        found.select("doc_id", "at", "length")
-        .distinct()
-        .select("doc_id", inside.alias("position"))
-        .distinct()
-        .groupBy(F.col("doc_id").alias("_hit"))
-        .agg(F.count("*").alias("n_hit"))
+    hits = found.select("doc_id", "at", "length").distinct().select("doc_id", inside.alias("position"))
+    in_passage = (
+        hits.groupBy("doc_id")
+        .agg(F.count_distinct("position").alias("n_hit"))
+        .join(found.groupBy("doc_id").agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids")), "doc_id")
+        .withColumnRenamed("doc_id", "_passage")
     )
-    by_item = found.groupBy(F.col("doc_id").alias("_with")).agg(
-        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
+    hit = (
+        places.select("doc_id", "start", "passage")
+        .join(in_passage, F.col("passage") == F.col("_passage"))
+        .dropDuplicates(["doc_id", "start"])
+        .groupBy(F.col("doc_id").alias("_hit"))
+        .agg(
+            F.sum("n_hit").alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        )
     )
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return (
-        counted.join(hits, F.col("doc_id") == F.col("_hit"), "left")
-        .join(by_item, F.col("doc_id") == F.col("_with"), "left")
-        .select(
-            "doc_id",
-            "n_words",
-            n_hit.alias("n_hit"),
-            F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-            ((n_hit > 0) & (n_hit * ONE_HIT_IN >= F.col("n_words"))).alias("contaminated"),
-        )
+    return scanned.join(hit, F.col("doc_id") == F.col("_hit"), "left").select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        ((n_hit > 0) & (n_hit * ONE_HIT_IN >= F.col("n_words"))).alias("contaminated"),
     )
 
 
