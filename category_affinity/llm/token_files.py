@@ -39,6 +39,11 @@ DIRECTORY_BITS = 4096
 # Distinct words whose ids a task remembers at a time.
 REMEMBERED_WORDS = 800_000
 
+# Letters whose lower case is one letter, and marks that never join the word they follow.
+LATIN = re.compile("[a-zß-öø-ÿ]+")
+MARKS = ".,;:!?"
+PROBE = "Die Straße, où l'été; ÿ Ærø ALSO: þorn!?".split()
+
 MANIFEST = "part int, path string, first_doc long, documents long, tokens long"
 
 
@@ -151,7 +156,9 @@ class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words.
 
     It must drop white space and treat each word alone.  Most words recur, so
-    their ids are looked up rather than worked out again.
+    their ids are looked up rather than worked out again.  Where the tokenizer
+    lower-cases texts and parts words from marks, as a few probes show, new words
+    of Latin letters go straight to its model.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -160,24 +167,53 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.id_bytes = 2 if largest < 1 << 16 else 4
         self.known: dict[str, bytes] = {}
+        letters = filter(LATIN.fullmatch, map(chr, range(256)))
+        split = self.tokenizer.pre_tokenizer
+        self.letters = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(c)) if split else c for c in letters}
+        self.direct = True
+        self._learn(PROBE)
+        self.direct = [self.known[word] for word in PROBE] == self._whole(PROBE)
+        self.known = {}
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.id_bytes}").tobytes()
 
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [self.pack(x.ids) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new ``words`` to the known ones."""
+        others = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            letters, marks = stem.lower(), word[len(stem) :]
+            if not (self.direct and LATIN.fullmatch(letters)):
+                others.append(word)
+                continue
+            if letters not in self.known:
+                self.known[letters] = self.pack([t.id for t in self.model.tokenize(letters.translate(self.letters))])
+            if marks and marks not in self.known:
+                self.known[marks] = self._whole([marks])[0]
+            self.known[word] = self.known[letters] + self.known[marks] if marks else self.known[letters]
+        self.known.update(zip(others, self._whole(others), strict=True))
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Packed ids of each text; null counts as empty."""
         end = self.pack([END_ID])
         for text in texts:
-            words = re.split(r"[ \t\n\r\f\v]+", text or "")
+            text = text or ""
+            # Python also splits at these four control characters, which are no white space to a tokenizer.
+            odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
+            words = re.split(r"[ \t\n\r\f\v]+", text) if odd else text.split()
             new = [word for word in set(words) if word not in self.known]
             if new:
                 if len(self.known) > REMEMBERED_WORDS:
                     self.known, new = {}, list(set(words))
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update(zip(new, (self.pack(x.ids) for x in found), strict=True))
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words)) + end
 
 
