@@ -20,7 +20,8 @@ def join_latest(events: DataFrame, facts: DataFrame, key: str, time: str, column
     """
     moments = events.select(key, time).where(F.col(key).isNotNull()).distinct()
     fact = F.struct(*columns)
-    ordered = moments.select(key, time, F.lit(1).alias("_event"), F.lit(None).cast(facts.select(fact).schema[0].dataType).alias("_fact"))
+    unknown = F.lit(None).cast(facts.select(fact).schema[0].dataType)
+    ordered = moments.select(key, time, F.lit(1).alias("_event"), unknown.alias("_fact"))
     ordered = ordered.unionByName(facts.select(key, time, F.lit(0).alias("_event"), fact.alias("_fact")))
     before = Window.partitionBy(key).orderBy(time, "_event").rowsBetween(Window.unboundedPreceding, 0)
     known = ordered.withColumn("_fact", F.last("_fact", ignorenulls=True).over(before)).where("_event = 1")

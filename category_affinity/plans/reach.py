@@ -67,7 +67,9 @@ def count_buyers(spark: SparkSession, root: str, ranges: Iterable[Range]) -> Dat
 
     def count(page: pd.DataFrame) -> pd.DataFrame:
         parts = np.zeros((len(edges) - 1, 4096), np.uint8)
-        for at, buyers in zip(np.searchsorted(np.array(edges, "datetime64[D]"), page["day"].to_numpy("datetime64[D]"), "right") - 1, page["buyers"]):
+        days = page["day"].to_numpy("datetime64[D]")
+        slots = np.searchsorted(np.array(edges, "datetime64[D]"), days, "right") - 1
+        for at, buyers in zip(slots, page["buyers"]):
             parts[at] |= np.frombuffer(buyers, np.uint8)
         found, start, reached = [], None, None
         for number, (a, b) in enumerate(spans):
@@ -77,7 +79,8 @@ def count_buyers(spark: SparkSession, root: str, ranges: Iterable[Range]) -> Dat
         return pd.DataFrame(found, columns=["number", "buyers"])
 
     days = spark.read.parquet(f"{root}/days").where(F.col("day").between(F.lit(first), F.lit(last)))
-    counted = days.groupBy("page").applyInPandas(count, "number int, buyers long").groupBy("number").agg(F.sum("buyers").alias("buyers"))
+    by_page = days.groupBy("page").applyInPandas(count, "number int, buyers long")
+    counted = by_page.groupBy("number").agg(F.sum("buyers").alias("buyers"))
     asked = spark.createDataFrame([(i, *r) for i, r in enumerate(ranges)], "number int, from_date date, to_date date")
     return asked.join(counted, "number", "left").select("from_date", "to_date", F.coalesce("buyers", F.lit(0)).alias("buyers"))
 

@@ -51,7 +51,8 @@ class SilenceWatcher:
         spark, n = batch.sparkSession, self.silent_days
         batch = batch.where(F.col("transaction_date") >= F.lit(FIRST_VALID_DAY))
         before = self._today(spark, epoch_id)
-        batch.agg(F.max("transaction_date").alias("today")).write.mode("overwrite").parquet(f"{self.clock}/{BATCH_COL}={epoch_id}")
+        latest = batch.agg(F.max("transaction_date").alias("today"))
+        latest.write.mode("overwrite").parquet(f"{self.clock}/{BATCH_COL}={epoch_id}")
         now = self._today(spark, epoch_id + 1)
         if now is None:
             return
@@ -65,8 +66,8 @@ class SilenceWatcher:
         near = new.select(F.explode(_months_between(F.date_sub(day, n), F.date_add(day, n))).alias("month"))
         due = spark.range(1).select(F.explode(_months_between(due_after, F.lit(now))).alias("month"))
         months = [row[0] for row in near.union(due).distinct().collect()]
-        stored = spark.read.schema(f"customer_id string, transaction_date date, month string, {BATCH_COL} int").parquet(self.days)
-        stored = stored.where(F.col("month").isin(months) & (F.col(BATCH_COL) <= epoch_id))
+        schema = f"customer_id string, transaction_date date, month string, {BATCH_COL} int"
+        stored = spark.read.schema(schema).parquet(self.days).where(F.col("month").isin(months) & (F.col(BATCH_COL) <= epoch_id))
         touched = new.select("customer_id").distinct().withColumn("touched", F.lit(True))
         known = (
             stored.join(touched, "customer_id", "left")
