@@ -29,6 +29,22 @@ def test_site_without_article_elements_uses_the_element_with_most_text(spark):
     assert texts(spark, rows) == [f"{i} long running text more {i}" for i in range(4)] + ["x"]
 
 
+def test_text_that_all_pages_of_a_site_repeat_is_template(spark):
+    """Made-up pages of one long greeting and a short story each, told apart by the template alone."""
+    greeting = "<div><p>Welcome, dear reader, to the longest greeting of all sites.</p><p>Do stay a while and look around.</p>{}</div>"
+    rows = [(i, f"http://e.example/{i}", f"<html><body>{greeting.format(f'<p>Story {i}</p>')}</body></html>") for i in range(20)]
+    apart = "<html><body>" + greeting.format("") + "<section><p>Story {}</p></section></body></html>"
+    rows += [(i, f"http://f.example/{i}", apart.format(i)) for i in range(20, 40)]
+    assert texts(spark, rows) == [f"Story {i}" for i in range(40)]
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    page = SHELL.format("<div><h2>Title</h2><p>the same story</p></div>")
+    rows = [(i, f"http://g.example/{i}", page) for i in range(4)]
+    rows.append((4, "http://g.example/4", SHELL.format("<div><p>another</p></div>")))
+    assert texts(spark, rows) == ["Title the same story"] * 4 + ["another"]
+
+
 def test_odd_pages(spark):
     rows = [(0, None, None), (1, "", ""), (2, "no url", "plain < text"), (3, "http://d.example", "<article>" + "a " * 200_000)]
     assert texts(spark, rows) == ["", "", "plain < text", ("a " * 200_000).strip()]
