@@ -6,6 +6,8 @@ into one of the output shards, which gives each shard a multinomial count of
 blocks from each source; the shard's slots are then mapped through a
 pseudorandom permutation of the source's block numbers and joined with the
 blocks.  A source is thus gone through once before any of its blocks repeats.
+The last slot of a source is cut, so that even a source of a few words gives
+its target to the word.
 
 Everything depends on hashes of ids and a seed, so reruns give the same mix.
 """
@@ -35,6 +37,9 @@ class MixPlan:
 
 PLAN = MixPlan()
 
+# Slots that one row may list, so that a large source spreads over tasks.
+PIECE_SLOTS = 4096
+
 
 def source_targets(sizes: DataFrame, plan: MixPlan = PLAN) -> DataFrame:
     """Words that each source should give: ``source, source_size, target``.
@@ -77,55 +82,70 @@ def _permuted(index: Column, size: Column, salt: Column) -> Column:
 def pack_blocks(docs: DataFrame, plan: MixPlan = PLAN) -> DataFrame:
     """Where each document lies in its source's blocks: one row for each document and block.
 
-    ``docs`` has ``doc_id, source, size``.  Returns these with ``block``,
-    ``first`` (the document's first word in the block, from 0) and ``words``.
+    ``docs`` has ``doc_id, source, size``.  Returns these with ``block``, ``at``
+    (where in the block the document begins), ``first`` (the document's first
+    word in the block, from 0) and ``words``.
     """
     start, size = F.col("_start"), F.col("size")
     laid = with_start(docs, "source", "doc_id", F.col("size"), "_start").where(size > 0)
     blocks = F.sequence(F.floor(start / plan.block_words), F.floor((start + size - 1) / plan.block_words))
-    first = F.greatest(F.col("block") * plan.block_words - start, F.lit(0))
-    after = F.least((F.col("block") + 1) * plan.block_words - start, size)
+    block_start = F.col("block") * plan.block_words
+    first = F.greatest(block_start - start, F.lit(0))
+    after = F.least(block_start + plan.block_words - start, size)
     return laid.withColumn("block", F.explode(blocks)).select(
-        "doc_id", "source", "size", "block", first.alias("first"), (after - first).alias("words")
+        "doc_id",
+        "source",
+        "size",
+        "block",
+        F.greatest(start - block_start, F.lit(0)).alias("at"),
+        first.alias("first"),
+        (after - first).alias("words"),
     )
 
 
+def slot_pieces(rows: DataFrame, first: Column, count: Column) -> DataFrame:
+    """``rows`` with ``slots``: lists of at most ``PIECE_SLOTS`` of the ``count`` numbers from ``first`` on."""
+    start = F.col("piece") * PIECE_SLOTS
+    listed = F.sequence(first + start, first + F.least(start + PIECE_SLOTS, count) - 1)
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / PIECE_SLOTS))
+    return rows.withColumn("piece", F.explode(pieces)).repartition(*rows.columns, "piece").withColumn("slots", listed)
+
+
 def draw_blocks(targets: DataFrame, plan: MixPlan = PLAN) -> DataFrame:
-    """The mix as ``shard, source, block, turn``, one row for each block slot.
+    """The mix as ``shard, source, block, turn, most``, one row for each block slot.
 
-    ``turn`` counts from 0 how often the block has been used before.
+    ``turn`` counts from 0 how often the block has been used before, and
+    ``most`` is how many of the block's words the slot takes.
     """
-    blocks = F.ceil(F.col("source_size") / plan.block_words)
-    slots = F.least(F.round(F.col("target") / F.col("source_size") * blocks), blocks * plan.most_repeats)
-    piece = 4096  # slots made by one row, so that a large source spreads over tasks
-    draws = (
-        targets.where("source_size > 0")
-        .select("source", blocks.cast("long").alias("blocks"), slots.cast("long").alias("slots"))
-        .where("slots > 0")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / piece))))
-        .repartition("source", "piece")
-        .withColumn(
-            "slot",
-            F.explode(
-                F.sequence(F.col("piece") * piece, F.least((F.col("piece") + 1) * piece, F.col("slots")) - 1)
-            ),
-        )
-        .withColumn("shard", F.pmod(F.xxhash64("source", "slot", F.lit(plan.seed)), F.lit(plan.output_shards)))
+    size, wanted, width = F.col("source_size"), F.round("target").cast("long"), plan.block_words
+    turns = F.floor(wanted / size)
+    sources = (
+        targets.where((size > 0) & (wanted > 0))
+        .withColumn("wanted", wanted)
+        .withColumn("n_slots", turns * F.ceil(size / width) + F.ceil((wanted - turns * size) / width))
+        .select("source", "source_size", "wanted", "n_slots")
     )
-    counts = draws.groupBy("source", "blocks", "shard").agg(F.count("*").alias("count"))
+    shard = F.pmod(F.xxhash64("source", "slot", F.lit(plan.seed)), F.lit(plan.output_shards)).cast("int")
+    draws = slot_pieces(sources, F.lit(0), F.col("n_slots")).withColumn("slot", F.explode("slots")).withColumn("shard", shard)
+    counts = draws.groupBy("source", "source_size", "wanted", "shard").agg(F.count("*").alias("count"))
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    slot = F.col("slot")
+    counts = counts.withColumn("from", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    blocks, full = F.ceil(size / width), F.floor(size / width)
+    place = F.pmod("slot", blocks)
+    # Full blocks come in pseudorandom order and a shorter last one after them, so
+    # that the words taken before any slot are known.
+    salt = F.xxhash64("source", "turn", F.lit(plan.seed))
+    block = F.when(place < full, _permuted(place, F.greatest(full, F.lit(1)), salt)).otherwise(place)
     return (
-        counts.withColumn("from", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
-        .withColumn("slot", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)))
-        .withColumn("turn", F.floor(slot / F.col("blocks")).cast("int"))
+        slot_pieces(counts, F.col("from"), F.col("count"))
+        .withColumn("slot", F.explode("slots"))
+        .withColumn("turn", F.floor(F.col("slot") / blocks).cast("int"))
         .select(
-            F.col("shard").cast("int").alias("shard"),
+            "shard",
             "source",
-            _permuted(
-                slot % F.col("blocks"), F.col("blocks"), F.xxhash64("source", "turn", F.lit(plan.seed))
-            ).alias("block"),
+            block.alias("block"),
             "turn",
+            F.least(F.lit(width), F.col("wanted") - F.col("turn") * size - place * width).alias("most"),
         )
     )
 
@@ -151,6 +171,7 @@ def mix_documents(docs: DataFrame, plan: MixPlan = PLAN) -> tuple[DataFrame, Dat
     drawn = draw_blocks(targets, plan).withColumnsRenamed({"source": "_source", "block": "_block"}).hint("merge")
     parts = pack_blocks(sized, plan)
     taken = parts.join(drawn, parts.source.eqNullSafe(drawn._source) & (parts.block == drawn._block))
+    taken = taken.withColumn("words", F.least("words", F.col("most") - F.col("at"))).where("words > 0")
     return sized, targets, taken.select("doc_id", "size", "first", "words", "turn", "shard", "block")
 
 
@@ -162,20 +183,21 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = PLAN) -> DataFrame:
     the blocks used, joined by spaces.
     """
     _, _, parts = mix_documents(docs, plan)
-    used = parts.groupBy(F.col("doc_id").alias("_id"), "turn").agg(
-        F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_spans"),
-        (F.sum("words") == F.first("size")).alias("_whole"),
+    used = parts.groupBy("doc_id", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("first", "words"))).alias("spans"),
+        (F.sum("words") == F.first("size")).alias("whole"),
     )
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    # Inside a struct the documents' columns may have any names.
+    whole_docs = docs.select(F.struct("*").alias("doc"))
+    words = F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0))
     cut = F.flatten(
-        F.transform("_spans", lambda s: F.slice(words, (s["first"] + 1).cast("int"), s["words"].cast("int")))
+        F.transform("spans", lambda s: F.slice(words, (s["first"] + 1).cast("int"), s["words"].cast("int")))
     )
-    return (
-        docs.join(used, F.col("doc_id") == F.col("_id"))
-        .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(cut, " ")))
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(*docs.columns)
+    mixed = whole_docs.join(used, F.col("doc.doc_id") == F.col("doc_id")).withColumn(
+        "text", F.when(F.col("whole"), F.col("doc.text")).otherwise(F.array_join(cut, " "))
     )
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*(new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))
 
 
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,23 +139,29 @@ def trained_model(sample: DataFrame, how: Training) -> tuple[np.ndarray, float]:
     return np.frombuffer(rows[0].pulls, np.float32), rows[0].bias
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> DataFrame:
-    """``docs`` with a column ``quality_score`` from 0 to 1, higher where label 1 is likelier.
+def score_quality(
+    docs: DataFrame, labels: DataFrame, how: Training = Training(), column: str = "quality_score"
+) -> DataFrame:
+    """``docs`` with a last column ``column`` from 0 to 1, higher where label 1 is likelier.
 
     Scores depend on the text alone; null and empty texts get the score that
     the bias gives.  Labels other than 0 and 1 are ignored, and without any
-    labels every text scores 0.5.  ``docs`` needs ``doc_id`` and ``text``.
+    labels every text scores 0.5.  ``docs`` needs ``doc_id`` and ``text``; a column
+    of the score's name is replaced, and rows may repeat.
     """
+    docs = docs.drop(column)
     pulls, bias = trained_model(labelled_sample(docs, labels, how), how)
     model = docs.sparkSession.sparkContext.broadcast((pulls, bias))
-    schema = docs.select("*", F.lit(0.0).alias("quality_score")).schema
+    # Inside a struct the documents' columns may have any names.
+    whole_docs = docs.select(F.struct("*").alias("doc"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = score_batch(batch.column(batch.schema.get_field_index("text")), *model.value)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "quality_score"])
+            scores = score_batch(batch.column(0).field("text"), *model.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc", "score"])
 
-    return docs.mapInArrow(score, schema)
+    scored = whole_docs.mapInArrow(score, whole_docs.withColumn("score", F.lit(0.0)).schema)
+    return scored.select("doc.*", F.col("score").alias(column))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

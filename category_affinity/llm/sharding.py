@@ -148,13 +148,19 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``slot``; rows may repeat a doc_id."""
-    places = assign_shards(docs, shards).withColumnsRenamed({"doc_id": "_id", "size": "_size", "text_crc32": "_crc32"})
+    """``docs`` with the columns ``shard`` and ``slot``, in place of any of these names; rows may repeat a doc_id."""
+    docs = docs.drop("shard", "slot")
+    places = assign_shards(docs, shards)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES)
-    keyed = docs.withColumns({"_bytes": size.cast("long"), "_check": F.crc32(F.coalesce("text", F.lit("")))})
-    same = (F.col("doc_id") == F.col("_id")) & (F.col("_bytes") == F.col("_size")) & (F.col("_check") == F.col("_crc32"))
-    distinct = keyed.dropDuplicates(["doc_id", "_bytes", "_check"])
-    return distinct.join(places, same).select(*(F.col(c) for c in docs.columns), "shard", "slot")
+    # Inside a struct the documents' columns may have any names.
+    keyed = docs.select(
+        F.struct("*").alias("doc"),
+        F.col("doc_id").alias("_id"),
+        size.cast("long").alias("_bytes"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("_check"),
+    )
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("_bytes") == F.col("size")) & (F.col("_check") == F.col("text_crc32"))
+    return keyed.dropDuplicates(["_id", "_bytes", "_check"]).join(places, same).select("doc.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

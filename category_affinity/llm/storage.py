@@ -25,6 +25,14 @@ def written(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which is set in proportion to the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

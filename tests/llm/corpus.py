@@ -17,3 +17,9 @@ def documents(spark, texts, sources=("web", "news", None, "books")):
 def words(rng: random.Random, n: int, vocabulary: int = 5000) -> str:
     """Made-up text of ``n`` words."""
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(n))
+
+
+def with_clashing_names(docs):
+    """``docs`` with further columns named like those that the operators add or work with."""
+    names = ("_id", "spans", "asked", "quality_score", "turn", "shard", "slot", "first", "doc", "_size", "whole", "a.b")
+    return docs.selectExpr("*", *(f"'kept' AS `{name}`" for name in names))

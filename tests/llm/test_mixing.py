@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
-from category_affinity.llm.mixing import MixPlan, mix_documents, source_targets
-from tests.llm.corpus import documents, words
+from pyspark.sql import functions as F
+
+from category_affinity.llm.mixing import PIECE_SLOTS, MixPlan, mix_documents, mixed_documents, slot_pieces, source_targets
+from tests.llm.corpus import documents, with_clashing_names, words
 
 
 def shared_out(sizes, weights, most):
@@ -51,3 +53,27 @@ def test_sources_come_near_targets_and_blocks_repeat_evenly(spark):
 def test_empty_tables_and_texts_give_nothing(spark):
     for texts in ([], [None, "", " \t"]):
         assert mix_documents(documents(spark, texts))[2].count() == 0
+
+
+def test_sources_of_a_few_words_give_their_targets(spark):
+    rng = random.Random(5)
+    sizes = {"a": 30, "b": 67, "c": 200, "d": 129, "e": 128, "f": 1}
+    docs = documents(spark, [words(rng, n) for n in sizes.values()], sources=tuple(sizes))
+    _, targets, parts = mix_documents(docs)
+    taken = Counter()
+    for r in parts.collect():
+        taken[list(sizes)[r.doc_id]] += r.words
+    assert all(abs(taken[t.source] - t.target) <= 0.5 for t in targets.collect())
+
+
+def test_no_row_lists_all_slots_of_a_large_source(spark):
+    n = 3 * PIECE_SLOTS + 5
+    rows = slot_pieces(spark.createDataFrame([("a", n)], "source string, n long"), F.lit(7), F.col("n")).collect()
+    assert max(len(r.slots) for r in rows) == PIECE_SLOTS
+    assert sorted(x for r in rows for x in r.slots) == list(range(7, 7 + n))
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = with_clashing_names(documents(spark, ["one two three", "four", None, "five six"] * 5))
+    rows = mixed_documents(docs).collect()
+    assert rows and all(r["turn"] == r["_id"] == r["a.b"] == "kept" and r.n_chars == len(r.text) for r in rows)

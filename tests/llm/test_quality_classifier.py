@@ -1,9 +1,10 @@
 import random
+import zlib
 
 import pyarrow as pa
 
 from category_affinity.llm.quality_classifier import Training, score_batch, score_quality, train
-from tests.llm.corpus import documents, words
+from tests.llm.corpus import documents, with_clashing_names, words
 
 
 def made_up(rng, good):
@@ -40,3 +41,18 @@ def test_no_labels_no_documents_and_odd_labels(spark):
     odd = labels(spark, [(0, None, 1, ""), (1, 7, 0, ""), (99, 1, 0, "")])
     assert score_quality(docs, odd, Training(epochs=1)).count() == 2
     assert score_quality(documents(spark, []), odd).count() == 0
+
+
+def test_a_column_of_the_scores_name_is_replaced(spark):
+    (row,) = score_quality(with_clashing_names(documents(spark, ["text"])), labels(spark, [])).collect()
+    assert row.quality_score == 0.5 and row["a.b"] == row["spans"] == "kept"
+
+
+def test_labels_of_the_held_out_quarter_have_no_influence(spark):
+    rng = random.Random(9)
+    docs = documents(spark, [made_up(rng, i % 2) for i in range(80)])
+    held = {i for i in range(80) if zlib.crc32(str(i).encode()) % 4 == 2}
+    assert 5 < len(held) < 40
+    turned = [[(i, (i + (turn and i in held)) % 2, 0, "") for i in range(80)] for turn in (0, 1)]
+    scores = [{r.doc_id: r.quality_score for r in score_quality(docs, labels(spark, marks)).collect()} for marks in turned]
+    assert scores[0] == scores[1]

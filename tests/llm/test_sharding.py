@@ -1,8 +1,8 @@
 import random
 import zlib
 
-from category_affinity.llm.sharding import ROW_BYTES, assign_shards
-from tests.llm.corpus import documents, words
+from category_affinity.llm.sharding import ROW_BYTES, assign_shards, sharded_documents
+from tests.llm.corpus import documents, with_clashing_names, words
 
 
 def test_shards_are_near_equal_and_slots_have_no_gaps(spark):
@@ -35,3 +35,9 @@ def test_repeated_rows_are_each_placed(spark):
     docs = documents(spark, ["same"])
     rows = assign_shards(docs.unionByName(docs).unionByName(docs), shards=2).collect()
     assert len(rows) == 3 and len({(r.shard, r.slot) for r in rows}) == 3
+
+
+def test_documents_keep_columns_of_any_name(spark):
+    rows = sharded_documents(with_clashing_names(documents(spark, ["a", None, "b c"])), shards=2).collect()
+    assert sorted(r.doc_id for r in rows) == [0, 1, 2]
+    assert all(r["_id"] == r["_size"] == r["doc"] == "kept" and r.shard in (0, 1) for r in rows)
