@@ -16,25 +16,26 @@ from category_affinity.llm.jaccard_join import similar_groups
 from category_affinity.llm.mixing import mixed_documents
 from category_affinity.llm.quality_classifier import GOOD, score_quality
 from category_affinity.llm.sharding import sharded_documents
-from category_affinity.llm.storage import read_corpus_table, written
+from category_affinity.llm.storage import read_corpus_table, unused_name, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    scored = score_quality(docs, read_corpus_table(spark, data_dir, "labels"))
-    return scored.where(F.col("quality_score") >= GOOD).select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    scored = score_quality(docs, read_corpus_table(spark, data_dir, "labels"), column=score)
+    return scored.where(F.col(score) >= GOOD).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near-duplicates."""
     kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a notable part of benchmark text."""
     clean = contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).where("NOT contaminated").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(clean, "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
