@@ -1,7 +1,7 @@
 import random
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import documents, words
+from tests.llm.corpus import documents, with_clashing_names, words
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -29,3 +29,13 @@ def test_stages_accept_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for _, stage in STAGES:
         assert stage(spark, documents(spark, []), str(tmp_path)).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "a quiz")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = with_clashing_names(documents(spark, ["one two three four five six", "seven eight nine ten"]))
+    for name, stage in STAGES:
+        found = stage(spark, docs, str(tmp_path))
+        assert {*docs.columns} <= {*found.columns}, name
+        assert all(r["_id"] == r["turn"] == r["quality_score"] == r["a.b"] == "kept" for r in found.collect()), name
