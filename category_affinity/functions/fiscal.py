@@ -30,3 +30,9 @@ def fiscal_year_bounds(year: int, start_month: int = 4) -> tuple[dt.date, dt.dat
     first = dt.date(year - 1 if start_month > 1 else year, start_month, 1)
     next_first = dt.date(first.year + 1, first.month, 1)
     return first, next_first - dt.timedelta(days=1)
+
+
+def utc_date(moment: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

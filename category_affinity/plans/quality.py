@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from category_affinity.functions.categories import is_default_map_key, is_nonstandard_text
-from category_affinity.functions.fiscal import fiscal_period
+from category_affinity.functions.fiscal import fiscal_period, utc_date
 from category_affinity.operators import summary as S
 from category_affinity.plans.common import read_back, receipt_lines
 from category_affinity.plans.sql_fragments import LINES_CTE, MAP_KEYS_SQL, PERIOD_SUMMARY_CTE, with_ctes
@@ -38,7 +38,7 @@ def unusable_reasons(lines: DataFrame) -> F.Column:
         ("missing_receipt", F.col("receipt_number").isNull()),
         ("missing_amount", F.col("gross_sales").isNull()),
         ("date_before_2000", F.col("transaction_date") < F.lit(EARLIEST_VALID_DATE)),
-        ("date_after_ingestion", F.col("transaction_date") > F.to_date("ingested_at")),
+        ("date_after_ingestion", F.col("transaction_date") > utc_date("ingested_at")),
     ]
     reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return F.filter(reasons, lambda r: r.isNotNull())
@@ -93,13 +93,13 @@ def receipt_lines_quality_report(spark: SparkSession, data_dir: str) -> DataFram
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fiscal period: lines and revenue loaded after the period closed, and the latest load."""
     lines = S.with_period(receipt_lines(spark, data_dir))
-    closes = F.make_date(F.col("Period"), F.lit(4), F.lit(1)).cast("timestamp")
+    closes = F.make_timestamp(F.col("Period"), F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.col("ingested_at") >= closes
     return lines.groupBy("Period").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(late, F.lit(1))).alias("late_lines"),
         F.sum(F.when(late, F.col("gross_sales"))).alias("late_revenue"),
-        F.max(F.datediff(F.to_date("ingested_at"), F.col("transaction_date"))).alias("max_delay_days"),
+        F.max(F.datediff(utc_date("ingested_at"), F.col("transaction_date"))).alias("max_delay_days"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
 
@@ -122,9 +122,14 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _moment(cutoff: dt.datetime) -> F.Column:
+    """A cutoff as a timestamp; without a zone it means UTC, as the loader's times do."""
+    return F.lit(str(cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.UTC))).cast("timestamp")
+
+
 def loaded_by(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Lines the loader had received before ``cutoff``."""
-    return lines.where(F.col("ingested_at") < F.lit(str(cutoff)).cast("timestamp"))
+    return lines.where(F.col("ingested_at") < _moment(cutoff))
 
 
 def summary_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -143,7 +148,7 @@ def summary_restatement_delta(
     receipt, which turns both distinct counts into plain ones.
     """
     lines = S.with_category(S.with_period(S.known_customers(receipt_lines(spark, data_dir))))
-    before = F.col("ingested_at") < F.lit(str(cutoff)).cast("timestamp")
+    before = F.col("ingested_at") < _moment(cutoff)
     keys = ["customer_id", "Period", "grouped_category"]
     receipts = lines.groupBy(*keys, "receipt_number").agg(
         F.sum(F.when(before, F.col("gross_sales"))).alias("__before"),

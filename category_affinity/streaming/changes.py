@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from category_affinity.functions.fiscal import utc_date
 from category_affinity.operators import summary as S
 from category_affinity.plans.missions import compute_missions_by_period
 from category_affinity.sources.schemas import RECEIPT_LINES
@@ -37,7 +38,7 @@ class MissionChangeFeed:
         if not periods:
             return
         store_batch(known, epoch_id, self.received, "Period")
-        quarter = batch.agg(F.trunc(F.max("ingested_at"), "quarter")).first()[0]
+        quarter = batch.agg(F.trunc(utc_date(F.max("ingested_at")), "quarter")).first()[0]
         touched = known.select("customer_id", "Period").distinct()
         lines = read_stored(spark, self.received, RECEIPT_LINES, "Period", periods)
         now = compute_missions_by_period(lines.join(touched, ["customer_id", "Period"], "left_semi"))
