@@ -68,3 +68,10 @@ def test_summary_stopped_between_deleting_and_writing_is_whole_after_the_replay(
     monkeypatch.setattr(L, "overwrite_partitions", write)
     stopped(late, 1)
     assert summary(tmp_path / "stopped") == summary(tmp_path / "whole")
+
+
+def test_scoring_job_leaves_the_catalog_as_it_was(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    assert stage_two.mission_scoring_job(spark, DATA).count() > 0
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert stage_two.mission_scoring_job(spark, DATA).count() > 0
