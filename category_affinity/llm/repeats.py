@@ -11,7 +11,8 @@ Equal passages have equal anchors, so each group of anchors is looked at alone:
   array over them with the common prefix of neighbours, and scans it with a
   stack for the intervals of suffixes that share at least ``LEAST`` bytes.  An
   interval whose suffixes differ in the byte before them is a maximal repeat;
-  the others only repeat it, shifted.  Every occurrence but the first goes.
+  the others only repeat it, shifted, so suffixes that never differ there are
+  left out before sorting.  Every occurrence but the first goes.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from category_affinity.llm.text_bytes import Texts, chunks, mix, prefix_hashes,
 LEAST = 100
 GRAM = 32
 BUCKETS_A_PARTITION = 4
-# Bytes by which suffixes are ordered, more than an anchor's surroundings have, and those ranked at once.
-DEPTH, RANKED = 192, 64
+# Bytes by which suffixes are ordered, more than an anchor's surroundings have.
+DEPTH = 192
 
 ANCHOR = np.dtype([("anchor", "<i8"), ("around", "<i8"), ("at", "<i4"), ("left", "u1"), ("right", "u1"), ("before", "<u2"), ("after", "<u2")])
 
@@ -132,42 +133,45 @@ def _deal_anchors(docs: DataFrame) -> DataFrame:
 
 
 def suffix_array(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``data`` ordered by the next ``DEPTH`` values, and neighbours' common prefixes.
+    """Places of ``data`` where repeats may start, with equal beginnings side by side, and neighbours' common prefixes.
 
-    Ranks by 1, 2, 4, ... values are made from one another; comparing them from
-    the longest down then adds up each common prefix.  Places that share fewer
-    than ``least`` values with any other may be left out.
+    Values above 255 end a text, which has fewer than ``DEPTH`` values.  Places
+    are grouped by a hash of their next ``least`` values and ordered by the
+    values after these.  A group is left out if it has one member, or if the same
+    value stands before all members, since then a longer repeat holds it.
     """
-    ranks, width = [data + 1], 1
-    while width < RANKED:
-        after = np.concatenate([ranks[-1][width:], np.zeros(min(width, len(data)), np.int64)])
-        keys = ranks[-1] * (int(ranks[-1].max(initial=0)) + 1) + after
-        ranks.append(np.unique(keys, return_inverse=True)[1] + 1)
-        width *= 2
-    longest = np.concatenate([ranks[-1], np.zeros(DEPTH, np.int64)])
-    places = np.arange(len(data))
-    if least >= RANKED:
-        places = np.flatnonzero(np.bincount(ranks[-1])[ranks[-1]] > 1)
-    order = places[np.lexsort([longest[places + d] for d in range(DEPTH - RANKED, -1, -RANKED)])]
-    a, b = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(len(a), np.int64)
-    top = len(ranks) - 1
-    for i in [top] * (DEPTH // RANKED) + list(range(top - 1, -1, -1)):
-        inside = np.flatnonzero((a < len(data)) & (b < len(data)) & (common + (1 << i) <= DEPTH))
-        same = inside[ranks[i][a[inside]] == ranks[i][b[inside]]]
-        for x in (a, b, common):
-            x[same] += 1 << i
-    return order, common
+    letters = np.where(data > 255, 0, data + 1).astype(np.uint8)
+    ends = np.append(np.flatnonzero(letters == 0), len(data))
+    room = np.repeat(ends, np.diff(ends, prepend=-1))[: len(data)] - np.arange(len(data))
+    places = np.flatnonzero(room >= least)
+    hashes = span_hashes(prefix_hashes(letters), places, places + least)
+    by_hash = np.argsort(hashes)
+    places, hashes = places[by_hash], hashes[by_hash]
+    same = hashes[1:] == hashes[:-1]
+    group = np.concatenate([[0], np.cumsum(~same)])[: len(places)]
+    before = np.where(places > 0, data[places - 1], -1)
+    differ = np.bincount(group[1:][same & (before[1:] != before[:-1])], minlength=len(places)) > 0
+    places, group = places[differ[group]], group[differ[group]]
+    if not len(places):
+        return places, np.zeros(0, np.int64)
+    width = DEPTH - least + 1
+    padded = np.concatenate([letters, np.zeros(DEPTH + 1, np.uint8)])
+    after = np.lib.stride_tricks.sliding_window_view(padded, width)[places + least]
+    keys = np.concatenate([group.astype(">u4").view(np.uint8).reshape(-1, 4), after], axis=1)
+    order = np.argsort(keys.view(f"S{width + 4}").ravel(), kind="stable")
+    places, group, after = places[order], group[order], after[order]
+    apart = (after[1:] != after[:-1]) | (after[1:] == 0)
+    return places, np.where(group[1:] == group[:-1], least + apart.argmax(axis=1), 0)
 
 
 def repeat_groups(data: np.ndarray, least: int = LEAST) -> Iterator[tuple[int, np.ndarray]]:
     """Maximal repeats of at least ``least`` values: (length, all places where they occur).
 
-    ``data`` must not run from one text into another: separate texts by values
-    that occur once.
+    ``data`` must not run from one text into another: end each text, of fewer
+    than ``DEPTH`` values, by a value above 255 that occurs once.
     """
     order, common = suffix_array(data, least)
-    before = np.concatenate([[-1], data[:-1]])[order]
+    before = np.where(order > 0, data[order - 1], -1)
     # changes[j] - changes[i] counts the changes of the preceding value from suffix i to j.
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
     deep = np.flatnonzero(common >= least)
@@ -177,7 +181,7 @@ def repeat_groups(data: np.ndarray, least: int = LEAST) -> Iterator[tuple[int, n
         nonlocal start
         while stack and stack[-1][0] > down_to:
             length, start = stack.pop()
-            if length == DEPTH or changes[last] > changes[start]:
+            if changes[last] > changes[start]:
                 yield length, order[start : last + 1]
 
     start, previous = 0, -2
@@ -204,10 +208,8 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
         data[start + len(piece)] = 256 + i  # once only
     owner = np.repeat(np.arange(len(sizes)), sizes + 1)
     place = np.arange(len(data)) - starts[owner] + begins[owner]
-    by_order = np.lexsort((place, doc_ids[owner]))
-    same = np.concatenate([[False], (np.diff(place[by_order]) == 0) & (np.diff(doc_ids[owner][by_order]) == 0)])
-    turn = np.empty(len(data), np.int64)  # order in the corpus; one place seen from two anchors has one turn
-    turn[by_order] = np.cumsum(~same)
+    # Order in the corpus; one place seen from two anchors has one turn.
+    turn = (np.unique(doc_ids, return_inverse=True)[1][owner] << 32) | place
     reach = np.zeros(len(data), np.int64)
     for length, places in repeat_groups(data):
         later = places[turn[places] > turn[places].min()]
@@ -218,6 +220,7 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes of ``docs`` (doc_id, text) to remove: ``doc_id, start, end``, spans that may overlap."""
+    docs = docs.select("doc_id", "text")
     anchors = written(_deal_anchors(docs), "repeated_anchors")
     settled = anchors.where("anchor IS NULL AND left + right >= 100").selectExpr("doc_id", "at - left AS start", "at + right AS end")
     asked = anchors.where("anchor IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
@@ -247,7 +250,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is what remains, as bytes since a cut may fall within a character.
     Null counts as empty, texts of fewer than ``LEAST`` bytes stay whole, of
     equal texts the one of the smallest doc_id stays, and tables may be empty.
+    Other columns are ignored; rows need distinct doc_ids.
     """
+    docs = docs.select("doc_id", "text")
     spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     )

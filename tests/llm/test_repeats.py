@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from category_affinity.llm.repeats import remove_repeats, repeat_groups
-from tests.llm.corpus import documents, words
+from tests.llm.corpus import documents, with_clashing_names, words
 
 
 def expected(texts):
@@ -46,3 +46,8 @@ def test_repeat_groups_are_maximal_and_complete():
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_columns_of_any_name_are_ignored(spark):
+    rows = remove_repeats(with_clashing_names(documents(spark, ["x" * 50 + "y" * 70] * 2))).collect()
+    assert sorted((r.doc_id, len(r.kept)) for r in rows) == [(0, 120), (1, 0)]
