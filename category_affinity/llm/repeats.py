@@ -34,6 +34,9 @@ GRAM = 32
 BUCKETS_A_PARTITION = 4
 # Bytes by which suffixes are ordered, more than an anchor's surroundings have.
 DEPTH = 192
+# Surroundings compared at a time, and suffixes ordered at a time: they bound a task's memory.
+PIECES_A_BUCKET = 16_000
+SUFFIXES_AT_ONCE = 1 << 17
 
 ANCHOR = np.dtype([("anchor", "<i8"), ("around", "<i8"), ("at", "<i4"), ("left", "u1"), ("right", "u1"), ("before", "<u2"), ("after", "<u2")])
 
@@ -142,8 +145,7 @@ def suffix_array(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """
     letters = np.where(data > 255, 0, data + 1).astype(np.uint8)
     ends = np.append(np.flatnonzero(letters == 0), len(data))
-    room = np.repeat(ends, np.diff(ends, prepend=-1))[: len(data)] - np.arange(len(data))
-    places = np.flatnonzero(room >= least)
+    places = np.flatnonzero(np.repeat(ends, np.diff(ends, prepend=-1))[: len(data)] - np.arange(len(data)) >= least)
     hashes = span_hashes(prefix_hashes(letters), places, places + least)
     by_hash = np.argsort(hashes)
     places, hashes = places[by_hash], hashes[by_hash]
@@ -152,16 +154,21 @@ def suffix_array(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     before = np.where(places > 0, data[places - 1], -1)
     differ = np.bincount(group[1:][same & (before[1:] != before[:-1])], minlength=len(places)) > 0
     places, group = places[differ[group]], group[differ[group]]
-    if not len(places):
-        return places, np.zeros(0, np.int64)
-    width = DEPTH - least + 1
     padded = np.concatenate([letters, np.zeros(DEPTH + 1, np.uint8)])
-    after = np.lib.stride_tricks.sliding_window_view(padded, width)[places + least]
-    keys = np.concatenate([group.astype(">u4").view(np.uint8).reshape(-1, 4), after], axis=1)
-    order = np.argsort(keys.view(f"S{width + 4}").ravel(), kind="stable")
-    places, group, after = places[order], group[order], after[order]
-    apart = (after[1:] != after[:-1]) | (after[1:] == 0)
-    return places, np.where(group[1:] == group[:-1], least + apart.argmax(axis=1), 0)
+    windows = np.lib.stride_tricks.sliding_window_view(padded, DEPTH - least + 1)
+    common = np.zeros(max(len(places) - 1, 0), np.int64)
+    # Groups are ordered apart from one another, as many at once as make up a block.
+    edges = np.flatnonzero(np.diff(group, prepend=-1, append=len(data)))
+    blocks = np.searchsorted(edges, np.arange(0, len(places), SUFFIXES_AT_ONCE))
+    cuts = np.unique(np.append(edges[blocks], len(places)))
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        after = windows[places[start:end] + least]
+        keys = np.concatenate([group[start:end].astype(">u4").view(np.uint8).reshape(-1, 4), after], axis=1)
+        order = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
+        places[start:end], after = places[start:end][order], after[order]
+        apart = (after[1:] != after[:-1]) | (after[1:] == 0)
+        common[start : end - 1] = np.where(group[start + 1 : end] == group[start : end - 1], least + apart.argmax(axis=1), 0)
+    return places, common
 
 
 def repeat_groups(data: np.ndarray, least: int = LEAST) -> Iterator[tuple[int, np.ndarray]]:
@@ -202,20 +209,21 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
     pieces = [np.frombuffer(x, np.uint8) for x in table.column("bytes").to_pylist()]
     sizes = np.array([len(p) for p in pieces])
     starts = np.cumsum(sizes + 1) - sizes - 1
-    data = np.zeros(int(sizes.sum()) + len(sizes), np.int64)
+    data = np.zeros(int(sizes.sum()) + len(sizes), np.int32)
     for i, (start, piece) in enumerate(zip(starts.tolist(), pieces, strict=True)):
         data[start : start + len(piece)] = piece
         data[start + len(piece)] = 256 + i  # once only
-    owner = np.repeat(np.arange(len(sizes)), sizes + 1)
-    place = np.arange(len(data)) - starts[owner] + begins[owner]
-    # Order in the corpus; one place seen from two anchors has one turn.
-    turn = (np.unique(doc_ids, return_inverse=True)[1][owner] << 32) | place
-    reach = np.zeros(len(data), np.int64)
+    # Order in the corpus, as document and place; one place seen from two anchors has one turn.
+    ids, document = np.unique(doc_ids, return_inverse=True)
+    turn = np.repeat((document << 32) + begins - starts, sizes + 1)
+    turn += np.arange(len(data))
+    reach = np.zeros(len(data), np.int16)
     for length, places in repeat_groups(data):
         later = places[turn[places] > turn[places].min()]
         reach[later] = np.maximum(reach[later], length)
     found = np.flatnonzero(reach)
-    return pa.table([doc_ids[owner[found]], place[found], place[found] + reach[found]], names=["doc_id", "start", "end"])
+    place = turn[found] & 0xFFFFFFFF
+    return pa.table([ids[turn[found] >> 32], place, place + reach[found]], names=["doc_id", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -223,7 +231,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     anchors = written(_deal_anchors(docs), "repeated_anchors")
     settled = anchors.where("anchor IS NULL AND left + right >= 100").selectExpr("doc_id", "at - left AS start", "at + right AS end")
-    asked = anchors.where("anchor IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
+    open_anchors = anchors.where("anchor IS NOT NULL")
+    asked = open_anchors.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("anchor", "at", "left", "right")).alias("asked")
     )
     text = F.encode("text", "UTF-8")
@@ -232,7 +241,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         (F.col("one.at") - F.col("one.left")).alias("begin"),
         F.substring("utf8", (F.col("one.at") - F.col("one.left") + 1).cast("int"), (F.col("one.left") + F.col("one.right")).cast("int")).alias("bytes"),
     )
-    buckets = BUCKETS_A_PARTITION * shuffle_partitions(docs.sparkSession)
+    buckets = max(BUCKETS_A_PARTITION * shuffle_partitions(docs.sparkSession), open_anchors.count() // PIECES_A_BUCKET)
     around = (
         docs.join(asked, F.col("doc_id") == F.col("_id"))
         .select("doc_id", text.alias("utf8"), F.explode("asked").alias("one"))
