@@ -34,8 +34,9 @@ GRAM = 32
 BUCKETS_A_PARTITION = 4
 # Bytes by which suffixes are ordered, more than an anchor's surroundings have.
 DEPTH = 192
-# Surroundings compared at a time, and suffixes ordered at a time: they bound a task's memory.
-PIECES_A_BUCKET = 16_000
+# Text marked, surroundings compared and suffixes ordered at a time: they bound a task's memory.
+TEXT_BYTES_AT_ONCE = 1 << 17
+PIECES_A_BUCKET = 12_000
 SUFFIXES_AT_ONCE = 1 << 17
 
 ANCHOR = np.dtype([("anchor", "<i8"), ("around", "<i8"), ("at", "<i4"), ("left", "u1"), ("right", "u1"), ("before", "<u2"), ("after", "<u2")])
@@ -94,7 +95,7 @@ def _deal_anchors(docs: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [(texts.first_row, *find_anchors(texts)) for texts in chunks(batch.column(1))]
+            found = [(texts.first_row, *find_anchors(texts)) for texts in chunks(batch.column(1), TEXT_BYTES_AT_ONCE)]
             anchors = np.concatenate([a for _, a, _ in found])
             owner = np.concatenate([np.repeat(np.arange(len(c)) + row, c) for row, _, c in found])
             bucket = (anchors["anchor"].view(np.uint64) % np.uint64(buckets)).astype(np.int32)
