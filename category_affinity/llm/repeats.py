@@ -244,7 +244,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     buckets = max(BUCKETS_A_PARTITION * shuffle_partitions(docs.sparkSession), open_anchors.count() // PIECES_A_BUCKET)
     around = (
-        docs.join(asked, F.col("doc_id") == F.col("_id"))
+        docs.join(asked, F.col("doc_id").eqNullSafe(F.col("_id")))
         .select("doc_id", text.alias("utf8"), F.explode("asked").alias("one"))
         .select("doc_id", part.alias("part"))
         .select(F.pmod(F.xxhash64("part.anchor"), F.lit(buckets)).alias("bucket"), "doc_id", "part.begin", "part.bytes")
@@ -282,7 +282,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(data), merged, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+    # Like the join that fetches surroundings, so that both use one shuffle of the texts.
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "spans")
     return joined.mapInPandas(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
