@@ -72,10 +72,17 @@ def quantile_scores(
 ) -> DataFrame:
     """Add ``NTILE(groups)`` over ``value_col``; tied rows all take the bucket of their first position.
 
-    The join back to the rows is on the value; a value shared by many rows is
-    a skewed key that adaptive execution splits.
+    Buckets follow the order of values, so the value at which each one starts
+    settles every row: ``groups`` values are fetched and no row is joined.
+    Rows without a value get no bucket.
     """
-    ranks = value_ranks(df, value_col, descending)
     total = df.count()
-    scored = ranks.select(value_col, ntile_of_rank("rank", total, groups).alias(out_col))
-    return df.join(scored, value_col, "left") if total else df.withColumn(out_col, F.lit(None).cast("int"))
+    value, score = F.col(value_col), F.lit(None).cast("int")
+    if total:
+        bucket = ntile_of_rank("rank", total, groups).alias("bucket")
+        start = (F.max if descending else F.min)(value_col).alias("start")
+        ranks = value_ranks(df, value_col, descending).where(value.isNotNull())
+        for row in sorted(ranks.groupBy(bucket).agg(start).collect()):
+            reached = value <= F.lit(row.start) if descending else value >= F.lit(row.start)
+            score = F.when(reached, F.lit(row.bucket)).otherwise(score)
+    return df.withColumn(out_col, score)

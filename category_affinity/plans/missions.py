@@ -215,27 +215,54 @@ def rolling_missions(
 ) -> DataFrame:
     """Each customer's mission over the trailing ``months`` calendar months at every month end.
 
-    Lines are first reduced to one row per customer, category, month and
-    receipt; each such row is then copied to the (at most ``months``) month
-    ends whose window contains it, and the usual exact aggregation and
-    scoring run per customer and month end.
+    A receipt enters a category's window in its month and leaves ``months``
+    later, so each gives two changes, whatever the window's length.  Changes are
+    added up by month, and their running totals hold for every month end until
+    the next change.  A receipt with lines in several months counts once while
+    their windows overlap.
     """
     first_idx = first_month_end.year * 12 + first_month_end.month - 1
     last_idx = last_month_end.year * 12 + last_month_end.month - 1
     known = S.with_category(S.known_customers(lines)).withColumn("__month", _month_index("transaction_date"))
     # Keep only months that fall into at least one reported window.
     known = known.where(F.col("__month").between(first_idx - months + 1, last_idx))
-    per_receipt = known.groupBy("customer_id", "grouped_category", "__month", "receipt_number").agg(
-        F.sum("gross_sales").alias("__revenue")
+    category, month = ["customer_id", "grouped_category"], F.col("__month")
+    receipt = [*category, "receipt_number"]
+    # One shuffle serves both the totals by month and the look at a receipt's other months.
+    per_receipt = known.repartition(*receipt).groupBy(*receipt, "__month").agg(
+        F.coalesce(F.sum("gross_sales"), F.lit(0)).alias("__revenue"),
+        F.count("gross_sales").alias("__priced"),
+        F.count(F.lit(1)).alias("__lines"),
     )
-    ends = F.sequence(
-        F.greatest(F.col("__month"), F.lit(first_idx)),
-        F.least(F.col("__month") + months - 1, F.lit(last_idx)),
+    by_month = Window.partitionBy(*receipt).orderBy("__month")
+    gap_before = F.coalesce(month - F.lag("__month").over(by_month) > months, F.lit(True))
+    gap_after = F.coalesce(F.lead("__month").over(by_month) - month > months, F.lit(True))
+    has_number = F.col("receipt_number").isNotNull()
+    amounts = ["__revenue", "__priced", "__lines"]
+    enters = F.struct(month.alias("__at"), *amounts, (has_number & gap_before).cast("int").alias("__receipts"))
+    leaves = F.struct(
+        (month + months).alias("__at"),
+        *((-F.col(c)).alias(c) for c in amounts),
+        (-(has_number & gap_after).cast("int")).alias("__receipts"),
     )
-    exploded = per_receipt.withColumn("__end", F.explode(ends))
-    summary = exploded.groupBy("customer_id", "__end", "grouped_category").agg(
-        F.sum("__revenue").cast("decimal(28,2)").alias("revenue_in_category"),
-        F.count_distinct("receipt_number").alias("purchases_in_category"),
+    both = per_receipt.select(*category, F.array(enters, leaves).alias("__changes"))
+    changes = both.select(*category, F.inline("__changes"))
+    totals = [*amounts, "__receipts"]
+    changes = changes.groupBy(*category, "__at").agg(*(F.sum(c).alias(c) for c in totals))
+    # One row a month at most for each customer and category.
+    in_order = Window.partitionBy(*category).orderBy("__at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = changes.select(
+        *category,
+        F.greatest("__at", F.lit(first_idx)).alias("__from"),
+        F.least(F.lead("__at").over(in_order) - 1, F.lit(last_idx)).alias("__to"),
+        *(F.sum(c).over(so_far).alias(c) for c in totals),
+    ).where("__lines > 0 AND __from <= __to")
+    summary = states.select(
+        *category,
+        F.explode(F.sequence("__from", "__to")).alias("__end"),
+        F.when(F.col("__priced") > 0, F.col("__revenue")).cast("decimal(28,2)").alias("revenue_in_category"),
+        F.col("__receipts").alias("purchases_in_category"),
     )
     keys = ("customer_id", "__end")
     scored = R.score_categories(summary, keys, "revenue_in_category", "purchases_in_category")
