@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from category_affinity.operators import scoring as R
 from category_affinity.operators import summary as S
+from category_affinity.operators.parts import parts_for
 from category_affinity.plans.common import read_back, receipt_lines
 from category_affinity.plans.sql_fragments import (
     LINES_CTE,
@@ -61,11 +62,14 @@ def compute_missions_by_period(
     mapping: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per (customer, Period): the winning category and its scores."""
+    return missions_of_summary(S.category_summary_by_period(lines, start_month, mapping))
+
+
+def missions_of_summary(summary: DataFrame) -> DataFrame:
+    """The winning category of each (customer, Period) in a category summary."""
+    scored = R.score_categories(summary, PERIOD_KEYS, "revenue_in_category", "purchases_in_category")
     return R.select_shopping_mission(
-        period_scores(lines, start_month, mapping),
-        keys=PERIOD_KEYS,
-        revenue_col="revenue_in_category",
-        purchases_col="purchases_in_category",
+        scored, keys=PERIOD_KEYS, revenue_col="revenue_in_category", purchases_col="purchases_in_category"
     ).select(*MISSION_COLUMNS)
 
 

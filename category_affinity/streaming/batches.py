@@ -24,6 +24,12 @@ def touched_values(batch: DataFrame, col: str) -> list:
     return [r[0] for r in batch.select(col).distinct().collect()]
 
 
+def gathered(rows: DataFrame, folder: str, folders: int, key: str, parts: int) -> DataFrame:
+    """``rows`` in ``parts`` partitions, each holding few of the ``folders``; else every task writes a file into each."""
+    pieces = -(-parts // max(folders, 1))
+    return rows.repartition(parts, folder, F.pmod(F.hash(key), F.lit(pieces)))
+
+
 def read_stored(spark: SparkSession, path: str, schema, partition_col: str, values: list) -> DataFrame:
     """Rows stored for the given partition values (partition pruning on ``partition_col``)."""
     if not path_exists(spark, path):

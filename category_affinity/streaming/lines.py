@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from category_affinity.operators import scoring as R
 from category_affinity.operators import summary as S
-from category_affinity.plans.missions import MISSION_COLUMNS, PERIOD_KEYS
+from category_affinity.operators.parts import ROWS_PER_PART, parts_for
+from category_affinity.plans.missions import MISSION_COLUMNS, PERIOD_KEYS, missions_of_summary
 from category_affinity.sources.schemas import RECEIPT_LINES
 from category_affinity.sources.tables import path_exists
 from category_affinity.sources.writers import append_partitioned, overwrite_partitions
-from category_affinity.streaming.batches import read_stored, run_available, store_batch, touched_values
+from category_affinity.streaming.batches import gathered, read_stored, run_available, store_batch, touched_values
 
 LINE_COLUMNS = [f.name for f in RECEIPT_LINES.fields]
 SUMMARY_COLUMNS = ["customer_id", "Period", "grouped_category", "revenue_in_category", "purchases_in_category"]
@@ -61,6 +61,20 @@ def dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_per_bat
     return spark.read.parquet(f"{root}/lines").select(*LINE_COLUMNS)
 
 
+def touched_summary(lines: DataFrame, known: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """The (customer, Period) keys of a batch's rows ``known``, and the category summary of all ``lines`` for them.
+
+    A small batch's keys go to every task, which drops other lines before any
+    shuffle.  A larger batch's keys select from the summary, not from the lines:
+    the summary has few rows even for a house card, whose lines would all meet in one task.
+    """
+    keys = list(PERIOD_KEYS)
+    touched = known.select(*keys).repartition(parts, *keys).distinct()
+    if known.count() <= ROWS_PER_PART:
+        return touched, S.category_summary(lines.join(F.broadcast(touched), keys, "left_semi"), keys, parts=parts)
+    return touched, S.category_summary(lines, keys, parts=parts).join(touched, keys, "left_semi")
+
+
 class LineSummaryUpdater:
     """``foreachBatch`` handler maintaining the period summary and, optionally, the missions."""
 
@@ -77,20 +91,18 @@ class LineSummaryUpdater:
         periods = touched_values(known, "Period")
         if not periods:
             return
-        touched = known.select("customer_id", "Period").distinct()
         lines = read_stored(spark, self.received, RECEIPT_LINES, "Period", periods)
-        lines = lines.join(touched, ["customer_id", "Period"], "left_semi")
-        fresh = S.category_summary(lines, keys=("customer_id", "Period"))
-        self._merge(fresh.select(*SUMMARY_COLUMNS), self.summary, touched, periods, SUMMARY_COLUMNS, "customer_id", epoch_id)
+        parts = parts_for(lines)
+        touched, fresh = touched_summary(lines, known, parts)
+        self._merge(
+            fresh.select(*SUMMARY_COLUMNS), self.summary, touched, periods, SUMMARY_COLUMNS, "customer_id", epoch_id, parts
+        )
         if self.with_missions:
-            scored = R.score_categories(fresh, PERIOD_KEYS, "revenue_in_category", "purchases_in_category")
-            missions = R.select_shopping_mission(
-                scored, keys=PERIOD_KEYS, revenue_col="revenue_in_category", purchases_col="purchases_in_category"
-            ).select(*MISSION_COLUMNS)
-            self._merge(missions, self.missions, touched, periods, MISSION_COLUMNS, "customer", epoch_id)
+            missions = missions_of_summary(fresh)
+            self._merge(missions, self.missions, touched, periods, MISSION_COLUMNS, "customer", epoch_id, parts)
 
     @staticmethod
-    def _merge(fresh, path, touched, periods, columns, customer_col, epoch_id) -> None:
+    def _merge(fresh, path, touched, periods, columns, customer_col, epoch_id, parts) -> None:
         """Replace the touched keys' rows in the Period partitions involved; keep all other rows.
 
         The merged partitions are staged under the batch id first, so the
@@ -107,6 +119,7 @@ class LineSummaryUpdater:
         if path_exists(spark, path):
             keys = touched.withColumnRenamed("customer_id", customer_col)
             old = spark.read.schema(schema).parquet(path).where(F.col("Period").isin(periods))
+            old = old.repartition(parts, customer_col, "Period")
             kept = old.join(keys, [customer_col, "Period"], "left_anti").select(*columns)
             merged = fresh.unionByName(kept)
         merged.write.mode("overwrite").parquet(staging)
