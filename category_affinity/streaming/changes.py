@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from category_affinity.functions.fiscal import utc_date
 from category_affinity.operators import summary as S
-from category_affinity.plans.missions import compute_missions_by_period
+from category_affinity.operators.parts import parts_for
+from category_affinity.plans.missions import missions_of_summary
 from category_affinity.sources.schemas import RECEIPT_LINES
 from category_affinity.sources.tables import path_exists
-from category_affinity.streaming.batches import BATCH_COL, read_stored, run_available, store_batch, touched_values
-from category_affinity.streaming.lines import line_stream
+from category_affinity.streaming.batches import (
+    BATCH_COL,
+    gathered,
+    read_stored,
+    run_available,
+    store_batch,
+    touched_values,
+)
+from category_affinity.streaming.lines import line_stream, touched_summary
 
 CHANGES_SCHEMA = (
     "arrival_quarter date, customer string, Period int, is_new boolean, previous_mission string, shopping_mission string"
@@ -39,25 +47,26 @@ class MissionChangeFeed:
             return
         store_batch(known, epoch_id, self.received, "Period")
         quarter = batch.agg(F.trunc(utc_date(F.max("ingested_at")), "quarter")).first()[0]
-        touched = known.select("customer_id", "Period").distinct()
         lines = read_stored(spark, self.received, RECEIPT_LINES, "Period", periods)
-        now = compute_missions_by_period(lines.join(touched, ["customer_id", "Period"], "left_semi"))
+        parts = parts_for(lines)
+        now = missions_of_summary(touched_summary(lines, known, parts)[1])
         changes = (
             now.select("customer", "Period", "shopping_mission")
-            .join(self.missions_before(spark, epoch_id, periods), ["customer", "Period"], "left")
+            .join(self.missions_before(spark, epoch_id, periods, parts), ["customer", "Period"], "left")
             .withColumn("is_new", F.col("known").isNull())
             .where(F.col("is_new") | ~F.col("previous_mission").eqNullSafe(F.col("shopping_mission")))
             .withColumn("arrival_quarter", F.lit(quarter))
         )
-        store_batch(changes.select(*CHANGE_COLUMNS), epoch_id, self.changes, "Period")
+        changes = gathered(changes.select(*CHANGE_COLUMNS), "Period", len(periods), "customer", parts)
+        store_batch(changes, epoch_id, self.changes, "Period")
 
-    def missions_before(self, spark: SparkSession, epoch_id: int, periods: list) -> DataFrame:
+    def missions_before(self, spark: SparkSession, epoch_id: int, periods: list, parts: int) -> DataFrame:
         """The mission that batches before ``epoch_id`` reported last, per customer and Period."""
         if not path_exists(spark, self.changes):
             return spark.createDataFrame([], "customer string, Period int, previous_mission string, known boolean")
         told = spark.read.schema(f"{CHANGES_SCHEMA}, {BATCH_COL} int").parquet(self.changes)
         told = told.where(F.col("Period").isin(periods) & (F.col(BATCH_COL) < epoch_id))
-        return told.groupBy("customer", "Period").agg(
+        return told.repartition(parts, "customer", "Period").groupBy("customer", "Period").agg(
             F.max_by("shopping_mission", BATCH_COL).alias("previous_mission"), F.lit(True).alias("known")
         )
 
