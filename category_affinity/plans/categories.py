@@ -174,16 +174,13 @@ def category_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, receipts, buyers and lines per category."""
     lines = S.with_category(receipt_lines(spark, data_dir))
-    return (
-        lines.withColumn("month", F.trunc("transaction_date", "month"))
-        .groupBy("month", CATEGORY)
-        .agg(
-            F.sum("gross_sales").alias("revenue"),
-            F.count_distinct("receipt_number").alias("receipts"),
-            F.count_distinct(CUSTOMER).alias("buyers"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+    per = S.totals_and_distincts(
+        lines.withColumn("month", F.trunc("transaction_date", "month")),
+        ["month", CATEGORY],
+        totals={"revenue": F.sum("gross_sales"), "lines": F.count(F.lit(1))},
+        distincts={"receipts": "receipt_number", "buyers": CUSTOMER},
     )
+    return per.select("month", CATEGORY, "revenue", "receipts", "buyers", "lines")
 
 
 def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
