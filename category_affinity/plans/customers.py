@@ -22,13 +22,26 @@ def period_totals_per_customer(lines: DataFrame) -> DataFrame:
     """Per known customer and period: revenue, receipts, active days, lines, sub-categories, refunds."""
     known = S.with_period(S.known_customers(lines))
     amount = F.col("gross_sales")
-    return known.groupBy(CUSTOMER, PERIOD).agg(
-        F.sum(amount).alias("revenue"),
-        F.count_distinct("receipt_number").alias("receipts"),
-        F.count_distinct("transaction_date").alias("active_days"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("sub_category").alias("categories"),
-        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast("decimal(28,2)").alias("refund_revenue"),
+    per = S.totals_and_distincts(
+        known,
+        [CUSTOMER, PERIOD],
+        totals={
+            "revenue": F.sum(amount),
+            "lines": F.count(F.lit(1)),
+            "refund_revenue": F.sum(F.when(amount < 0, amount)),
+        },
+        distincts={"receipts": "receipt_number", "active_days": "transaction_date", "categories": "sub_category"},
+        many_groups=True,
+    )
+    return per.select(
+        CUSTOMER,
+        PERIOD,
+        "revenue",
+        "receipts",
+        "active_days",
+        "lines",
+        "categories",
+        F.coalesce("refund_revenue", F.lit(0)).cast("decimal(28,2)").alias("refund_revenue"),
     )
 
 
