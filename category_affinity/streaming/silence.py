@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from category_affinity.operators import summary as S
+from category_affinity.operators.parts import parts_for
 from category_affinity.sources.tables import path_exists
-from category_affinity.streaming.batches import BATCH_COL, run_available, store_batch
+from category_affinity.streaming.batches import BATCH_COL, gathered, run_available, store_batch
 from category_affinity.streaming.lines import line_stream
 
 # Tills with a reset clock date their sales before this day.
@@ -57,8 +58,10 @@ class SilenceWatcher:
         if now is None:
             return
         day = F.col("transaction_date")
-        new = S.known_customers(batch).select("customer_id", "transaction_date", _month(day).alias("month")).distinct()
-        store_batch(new, epoch_id, self.days, "month")
+        new = S.known_customers(batch).select("customer_id", "transaction_date", _month(day).alias("month"))
+        parts, months = parts_for(batch), new.select("month").distinct().count()
+        new = new.repartition(parts, "customer_id", "transaction_date").distinct()
+        store_batch(gathered(new, "month", months, "customer_id", parts), epoch_id, self.days, "month")
         if not path_exists(spark, self.days):
             return
 
@@ -68,9 +71,11 @@ class SilenceWatcher:
         months = [row[0] for row in near.union(due).distinct().collect()]
         schema = f"customer_id string, transaction_date date, month string, {BATCH_COL} int"
         stored = spark.read.schema(schema).parquet(self.days).where(F.col("month").isin(months) & (F.col(BATCH_COL) <= epoch_id))
-        touched = new.select("customer_id").distinct().withColumn("touched", F.lit(True))
+        parts = max(parts, parts_for(stored))
+        touched = new.select("customer_id").repartition(parts, "customer_id").distinct().withColumn("touched", F.lit(True))
         known = (
-            stored.join(touched, "customer_id", "left")
+            stored.repartition(parts, "customer_id")
+            .join(touched, "customer_id", "left")
             .where((day > due_after) | F.col("touched"))
             .groupBy("customer_id", "transaction_date")
             .agg(F.max(F.col(BATCH_COL) == epoch_id).alias("new"))
@@ -84,7 +89,7 @@ class SilenceWatcher:
             (passed & (F.count(F.lit(1)).over(by_day.rangeBetween(1, n)) == 0)).alias("silent"),
         ).where(F.col("near") | ((F.col("last_purchase") > due_after) & F.col("silent")))
         told = self._told(spark, epoch_id, months)
-        changes = asked.join(told, ["customer_id", "last_purchase"], "left").where(
+        changes = asked.repartition(parts, "customer_id", "last_purchase").join(told, ["customer_id", "last_purchase"], "left").where(
             F.col("silent") != F.coalesce("alerted", F.lit(False))
         )
         last = F.col("last_purchase")
@@ -95,7 +100,7 @@ class SilenceWatcher:
             (~F.col("silent")).alias("withdrawn"),
             _month(last).alias("month"),
         )
-        store_batch(told_now, epoch_id, self.feed, "month")
+        store_batch(gathered(told_now, "month", len(months), "customer_id", parts), epoch_id, self.feed, "month")
 
     def _today(self, spark: SparkSession, epoch_id: int) -> dt.date | None:
         """The latest day sold on in the batches before ``epoch_id``."""
@@ -111,6 +116,7 @@ class SilenceWatcher:
             feed = spark.read.schema(FEED_SCHEMA).parquet(self.feed).where(F.col(BATCH_COL) < epoch_id)
         if months is not None:
             feed = feed.where(F.col("month").isin(months))
+        feed = feed.repartition(parts_for(feed), "customer_id", "last_purchase")
         return feed.groupBy("customer_id", "last_purchase").agg((~F.max_by("withdrawn", BATCH_COL)).alias("alerted"))
 
     def alerts(self, spark: SparkSession) -> DataFrame:
