@@ -51,14 +51,11 @@ def growth(current: str | Column, previous: str | Column) -> Column:
 
 def category_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, buyers and receipts per category and period against the previous period."""
-    per = (
-        categorized(receipt_lines(spark, data_dir))
-        .groupBy(PERIOD, CATEGORY)
-        .agg(
-            F.sum("gross_sales").alias("revenue"),
-            F.count_distinct(CUSTOMER).alias("buyers"),
-            F.count_distinct("receipt_number").alias("receipts"),
-        )
+    per = S.totals_and_distincts(
+        categorized(receipt_lines(spark, data_dir)),
+        [PERIOD, CATEGORY],
+        totals={"revenue": F.sum("gross_sales")},
+        distincts={"receipts": "receipt_number", "buyers": CUSTOMER},
     )
     with_prev = per.withColumn("prev_revenue", previous_period_value("revenue", [CATEGORY]))
     return with_prev.select(
