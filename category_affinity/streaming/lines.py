@@ -44,15 +44,20 @@ class LineDeduper:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["line_id"]).withColumn("txn_month", _month())
-        months = touched_values(fresh, "txn_month")
+        batch = batch.withColumn("txn_month", _month())
+        months = touched_values(batch, "txn_month")
         if not months:
             return
+        stored, parts = None, parts_for(batch)
         if path_exists(spark, self.output_path):
-            stored = spark.read.schema(fresh.schema).parquet(self.output_path).where(F.col("txn_month").isin(months))
+            stored = spark.read.schema(batch.schema).parquet(self.output_path).where(F.col("txn_month").isin(months))
+            parts = max(parts, parts_for(stored))
+        fresh = batch.repartition(parts, "line_id").dropDuplicates(["line_id"])
+        if stored is not None:
             fresh = fresh.join(stored.select("line_id"), "line_id", "left_anti")
+        fresh = gathered(fresh.select(*LINE_COLUMNS, "txn_month"), "txn_month", len(months), "line_id", parts)
         # A replayed batch finds its own rows already stored and appends nothing.
-        append_partitioned(fresh.select(*LINE_COLUMNS, "txn_month"), self.output_path, "txn_month")
+        append_partitioned(fresh, self.output_path, "txn_month")
 
 
 def dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
