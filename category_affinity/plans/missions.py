@@ -232,8 +232,9 @@ def rolling_missions(
     known = known.where(F.col("__month").between(first_idx - months + 1, last_idx))
     category, month = ["customer_id", "grouped_category"], F.col("__month")
     receipt = [*category, "receipt_number"]
+    parts = parts_for(known)
     # One shuffle serves both the totals by month and the look at a receipt's other months.
-    per_receipt = known.repartition(*receipt).groupBy(*receipt, "__month").agg(
+    per_receipt = known.repartition(parts, *receipt).groupBy(*receipt, "__month").agg(
         F.coalesce(F.sum("gross_sales"), F.lit(0)).alias("__revenue"),
         F.count("gross_sales").alias("__priced"),
         F.count(F.lit(1)).alias("__lines"),
@@ -252,7 +253,9 @@ def rolling_missions(
     both = per_receipt.select(*category, F.array(enters, leaves).alias("__changes"))
     changes = both.select(*category, F.inline("__changes"))
     totals = [*amounts, "__receipts"]
-    changes = changes.groupBy(*category, "__at").agg(*(F.sum(c).alias(c) for c in totals))
+    changes = changes.repartition(parts, *category, "__at").groupBy(*category, "__at")
+    # From here on a customer's rows are few, and one shuffle serves all windows.
+    changes = changes.agg(*(F.sum(c).alias(c) for c in totals)).repartition(parts, "customer_id")
     # One row a month at most for each customer and category.
     in_order = Window.partitionBy(*category).orderBy("__at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
