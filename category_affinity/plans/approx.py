@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from category_affinity.operators import scoring as R
 from category_affinity.operators import summary as S
+from category_affinity.operators.parts import parts_for
 from category_affinity.plans.common import REPORT_YEAR, receipt_lines
 from category_affinity.plans.missions import MISSION_COLUMNS, PERIOD_KEYS
 from category_affinity.plans.sql_fragments import FY2024_CTE, LINES_CTE, PERIOD_SUMMARY_CTE, with_ctes
@@ -65,7 +66,7 @@ def approx_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_missions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missions per customer and period scored from sketched receipt counts."""
     lines = S.with_period(S.known_customers(receipt_lines(spark, data_dir)))
-    summary = approx_summary(lines, PERIOD_KEYS, "purchases_in_category")
+    summary = approx_summary(lines, PERIOD_KEYS, "purchases_in_category").repartition(parts_for(lines), *PERIOD_KEYS)
     scored = R.score_categories(summary, PERIOD_KEYS, "revenue_in_category", "purchases_in_category")
     return R.select_shopping_mission(
         scored, keys=PERIOD_KEYS, revenue_col="revenue_in_category", purchases_col="purchases_in_category"
