@@ -1,6 +1,7 @@
 """Tasks keep their size when the table grows: more lines are divided into more parts."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from category_affinity.streaming import lines as line_jobs
 from category_affinity.streaming.changes import mission_changes
 from category_affinity.streaming.silence import silent_customers
 
-DATA = "/root/testdata/sf0.001"
+DATA = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture
