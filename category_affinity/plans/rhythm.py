@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from category_affinity.operators import summary as S
+from category_affinity.operators.parts import parts_for
+from category_affinity.operators.sequences import frequent_sequences
 from category_affinity.plans.common import FIRST_DAY, LAST_DAY, receipt_lines
 from category_affinity.plans.sql_fragments import LINES_CTE, with_ctes
 from category_affinity.sources.workspace import checkpointed
@@ -58,28 +59,18 @@ def sequences_between_categories(lines: DataFrame, min_percent: int = 2, min_cus
     """Sequences of two or more categories that at least ``min_percent`` of the customers follow.
 
     A customer follows a sequence by buying its categories in this order, each
-    on a later day than the one before.  The sequences come from parallel
-    PrefixSpan over each customer's days, whatever their length; patterns that
-    ask for two categories on one day are left out.
+    on a later day than the one before.  Sequences have any length.
     """
-    days = (
-        S.with_category(lines.where("sub_category IS NOT NULL"))
-        .groupBy("customer_id", "transaction_date")
-        .agg(F.collect_set("grouped_category").alias("bought"))
+    bought = S.with_category(lines.where("sub_category IS NOT NULL")).select(
+        "customer_id", F.unix_date(F.col("transaction_date").cast("date")).alias("day"), F.col("grouped_category").alias("category")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("transaction_date", "bought")))
-    histories = checkpointed(
-        days.groupBy("customer_id").agg(F.transform(in_order, lambda day: day["bought"]).alias("sequence"))
-    )
-    total = histories.count()
+    total = bought.select("customer_id").distinct().count()
     least = max(-(-min_percent * total // 100), min_customers)
-    # Asked for half a customer less, so that rounding never loses a sequence that just meets the limit.
-    miner = PrefixSpan(minSupport=min((least - 0.5) / max(total, 1), 1.0), maxPatternLength=2**31 - 1)
-    found = miner.findFrequentSequentialPatterns(histories).where(F.forall("sequence", lambda day: F.size(day) == 1))
-    found = checkpointed(found.select(F.flatten("sequence").alias("steps"), F.col("freq").alias("customers")))
+    purchases = bought.repartition(parts_for(lines), *bought.columns).distinct()
+    found = checkpointed(frequent_sequences(purchases, total, least))
     shorter = found.select(F.col("steps").alias("_steps"), F.col("customers").alias("_before"))
     return (
-        found.where((F.size("steps") > 1) & (F.col("customers") >= least))
+        found.where(F.size("steps") > 1)
         .join(shorter, F.slice("steps", 1, F.size("steps") - 1) == F.col("_steps"))
         .select(
             F.array_join("steps", " > ").alias("sequence"),

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from category_affinity.functions.categories import DEFAULT_CATEGORY_MAP
+from category_affinity.operators import sequences
 from category_affinity.operators.asof import join_latest
 from category_affinity.plans import reach, rhythm
 from category_affinity.plans.common import FIRST_DAY, LAST_DAY, receipt_lines
@@ -46,6 +47,29 @@ def test_sequences_equal_counting_every_subsequence(spark, dataset):
     assert found == expected and expected
 
 
+def sales(spark, bought):
+    return spark.createDataFrame(
+        [(c, FIRST_DAY + dt.timedelta(days=day), f"S{s:02}") for c, day, s in bought],
+        "customer_id string, transaction_date date, sub_category string",
+    )
+
+
+def test_days_with_many_categories_take_no_longer(spark):
+    """Each day has 2^20 sets of categories, but only one category of a day can be a step."""
+    lines = sales(spark, [(f"c{c}", day, s) for c in range(12) for day in (3, 8) for s in range(20)])
+    found = {r.sequence: (r.customers, r.confidence) for r in rhythm.sequences_between_categories(lines).collect()}
+    assert found == {f"S{a:02} OTHERS > S{b:02} OTHERS": (12, 1.0) for a in range(20) for b in range(20)}
+
+
+def test_sequences_do_not_depend_on_the_blocks_of_customers(spark, monkeypatch):
+    rng = random.Random(4)
+    bought = {(f"c{c}", rng.randrange(9), rng.randrange(5)) for c in range(70) for _ in range(rng.randrange(1, 12))}
+    lines = sales(spark, sorted(bought))
+    in_one = sorted(map(tuple, rhythm.sequences_between_categories(lines).collect()))
+    monkeypatch.setattr(sequences, "CUSTOMERS_PER_BLOCK", 6)
+    assert sorted(map(tuple, rhythm.sequences_between_categories(lines).collect())) == in_one and len(in_one) > 25
+
+
 def test_latest_fact_equals_a_nested_loop(spark):
     rng = random.Random(1)
     events = [(i, rng.choice(["a", "b", "c", None]), rng.choice([None, *range(12)])) for i in range(120)]
