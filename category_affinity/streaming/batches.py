@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from category_affinity.operators.parts import parts_for
 from category_affinity.sources.tables import path_exists
 from category_affinity.sources.writers import overwrite_partitions
 
@@ -30,6 +31,15 @@ def gathered(rows: DataFrame, folder: str, folders: int, key: str, parts: int) -
     return rows.repartition(parts, folder, F.pmod(F.hash(key), F.lit(pieces)))
 
 
+def spread(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """``rows`` in parts of bounded size that each hold few folders.
+
+    A task sorts its rows by folder before it writes them.  Rows just read from
+    files come in as many parts as there are cores, which grow with the files.
+    """
+    return rows.repartitionByRange(parts_for(rows), folder, key)
+
+
 def read_stored(spark: SparkSession, path: str, schema, partition_col: str, values: list) -> DataFrame:
     """Rows stored for the given partition values (partition pruning on ``partition_col``)."""
     if not path_exists(spark, path):

@@ -21,6 +21,7 @@ from category_affinity.streaming.batches import (
     gathered,
     read_stored,
     run_available,
+    spread,
     store_batch,
     touched_values,
 )
@@ -45,7 +46,7 @@ class MissionChangeFeed:
         periods = touched_values(known, "Period")
         if not periods:
             return
-        store_batch(known, epoch_id, self.received, "Period")
+        store_batch(spread(known, "Period", "line_id"), epoch_id, self.received, "Period")
         quarter = batch.agg(F.trunc(utc_date(F.max("ingested_at")), "quarter")).first()[0]
         lines = read_stored(spark, self.received, RECEIPT_LINES, "Period", periods)
         parts = parts_for(lines)

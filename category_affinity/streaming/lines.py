@@ -20,7 +20,14 @@ from category_affinity.plans.missions import MISSION_COLUMNS, PERIOD_KEYS, missi
 from category_affinity.sources.schemas import RECEIPT_LINES
 from category_affinity.sources.tables import path_exists
 from category_affinity.sources.writers import append_partitioned, overwrite_partitions
-from category_affinity.streaming.batches import gathered, read_stored, run_available, store_batch, touched_values
+from category_affinity.streaming.batches import (
+    gathered,
+    read_stored,
+    run_available,
+    spread,
+    store_batch,
+    touched_values,
+)
 
 LINE_COLUMNS = [f.name for f in RECEIPT_LINES.fields]
 SUMMARY_COLUMNS = ["customer_id", "Period", "grouped_category", "revenue_in_category", "purchases_in_category"]
@@ -92,7 +99,7 @@ class LineSummaryUpdater:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         known = S.with_period(S.known_customers(batch))
-        store_batch(known, epoch_id, self.received, "Period")
+        store_batch(spread(known, "Period", "line_id"), epoch_id, self.received, "Period")
         periods = touched_values(known, "Period")
         if not periods:
             return
@@ -117,18 +124,17 @@ class LineSummaryUpdater:
         """
         spark = fresh.sparkSession
         schema, staging = fresh.schema, f"{path}__staging/batch={epoch_id}"
-        if path_exists(spark, f"{staging}/_SUCCESS"):
-            overwrite_partitions(spark.read.schema(schema).parquet(staging).select(*columns), path, "Period")
-            return
-        merged = fresh
-        if path_exists(spark, path):
-            keys = touched.withColumnRenamed("customer_id", customer_col)
-            old = spark.read.schema(schema).parquet(path).where(F.col("Period").isin(periods))
-            old = old.repartition(parts, customer_col, "Period")
-            kept = old.join(keys, [customer_col, "Period"], "left_anti").select(*columns)
-            merged = fresh.unionByName(kept)
-        merged.write.mode("overwrite").parquet(staging)
-        overwrite_partitions(spark.read.parquet(staging).select(*columns), path, "Period")
+        if not path_exists(spark, f"{staging}/_SUCCESS"):
+            merged = fresh
+            if path_exists(spark, path):
+                keys = touched.withColumnRenamed("customer_id", customer_col)
+                old = spark.read.schema(schema).parquet(path).where(F.col("Period").isin(periods))
+                old = old.repartition(parts, customer_col, "Period")
+                kept = old.join(keys, [customer_col, "Period"], "left_anti").select(*columns)
+                merged = fresh.unionByName(kept)
+            merged.write.mode("overwrite").parquet(staging)
+        staged = spark.read.schema(schema).parquet(staging).select(*columns)
+        overwrite_partitions(spread(staged, "Period", customer_col), path, "Period")
 
 
 def stream_summary(

@@ -76,3 +76,12 @@ def test_streams_over_many_parts(spark, many_parts, tmp_path):
     assert rows(stored) == rows(receipt_lines(spark, DATA).dropDuplicates(["line_id"]))
     by_file = silent_customers(spark, landing, f"{tmp_path}/silent", files_per_batch=1)
     assert rows(by_file) == rows(silent_customers(spark, landing, f"{tmp_path}/silent_at_once"))
+
+
+def test_streams_write_files_of_bounded_size(spark, many_parts, tmp_path):
+    """A task sorts what it writes, so no task may write a large part of the rows."""
+    landing = arrivals(spark, f"{tmp_path}/landing")
+    line_jobs.stream_summary(spark, landing, f"{tmp_path}/job", with_missions=False)
+    for stored in ("received", "summary"):
+        files = spark.read.parquet(f"{tmp_path}/job/{stored}").groupBy(F.input_file_name()).count()
+        assert files.agg(F.max("count")).first()[0] <= 3 * parts.ROWS_PER_PART
